@@ -34,15 +34,17 @@ START = "__START_AT"
 END = "__END_AT"
 
 
-def _tie_rank(is_delete: Column, payload: Sequence[str]) -> Column:
-    return F.struct(is_delete.alias("_is_delete"), *[F.col(c) for c in payload])
+def _tie_rank(is_delete: Column | str, payload: Sequence[str]) -> Column:
+    if isinstance(is_delete, str):
+        is_delete = F.expr(is_delete)
+    return F.struct(F.coalesce(is_delete, F.lit(False)).alias("_is_delete"), *[F.col(c) for c in payload])
 
 
 def fold_changes(
     changes: DataFrame,
     keys: Sequence[str],
     sequence_by: str,
-    is_delete: Column,
+    is_delete: Column | str,
     payload: Sequence[str],
     arrival: str | None = None,
 ) -> DataFrame:
@@ -81,7 +83,7 @@ def latest_per_key(
     changes: DataFrame,
     keys: Sequence[str],
     sequence_by: str,
-    is_delete: Column,
+    is_delete: Column | str,
     payload: Sequence[str],
 ) -> DataFrame:
     """Type 1 upsert: per key the change with the greatest sequence, unless a delete.

@@ -34,7 +34,8 @@ HISTORY_PAYLOAD = [
     "item_count",
     "op_ts",
 ]
-DELETE = F.col("op_type") == F.lit("D")
+# Changes applied as deletes.
+DELETE = "op_type = 'D'"
 # A point in the sequence-number space, used by the point-in-time query.
 DEFAULT_AS_OF_SEQUENCE = 17_710_000_000_000_000
 
