@@ -86,3 +86,9 @@ def glob_to_regex(glob: str) -> str:
 def name_matches(path: Column, glob: str) -> Column:
     """TRUE when the file name of ``path`` matches the glob (e.g. 'app_events_??.json')."""
     return base_name(path).rlike(glob_to_regex(glob))
+
+
+def relative_path(path: Column, root: str) -> Column:
+    """``path`` relative to the folder ``root`` (any URI scheme or authority in front is ignored)."""
+    root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
+    return F.regexp_replace(path, "^.*?" + re.escape(root_path) + "/", "")

@@ -40,3 +40,12 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, **options: str)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.parquet(folder)
+
+
+def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file, or a folder of them, read as a stream."""
+    schema = spark.read.parquet(path).schema
+    if path.endswith(".parquet"):
+        folder, file_name = posixpath.split(path)
+        return spark.readStream.schema(schema).option("pathGlobFilter", file_name).parquet(folder)
+    return spark.readStream.schema(schema).parquet(path)

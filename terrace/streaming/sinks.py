@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,8 +193,12 @@ def register_view(spark: SparkSession, house: Lakehouse, name: str, kind: str) -
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {house.schema}")
     path = house.table_path(name).replace("`", "``")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {house.qualified(name)} COMMENT '{kind}' "
-        f"AS SELECT * FROM parquet.`{path}`"
-    )
+    try:
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {house.qualified(name)} COMMENT '{kind}' "
+            f"AS SELECT * FROM parquet.`{path}`"
+        )
+    except AnalysisException:
+        # Nothing has been written yet; the view is named after the first write.
+        return
     house.registered[name] = kind
