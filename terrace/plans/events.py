@@ -107,3 +107,16 @@ def daily_active_customers(events: DataFrame, relative_sd: float = 0.01) -> Data
 
 def daily_active_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_active_customers(curated_events(spark, base_dir))
+
+
+def clustered_curated_events(spark: SparkSession, base_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Curated events written in ranges of (event_ts, customer_id), read back from the written table.
+
+    Each file then covers a narrow range of event times, so a filter on an
+    event-time range reads few files (Parquet min/max statistics).
+    """
+    from terrace.session import new_workspace
+    from terrace.streaming.pipeline import write_clustered
+
+    target = f"{new_workspace(spark, 'clustered-events')}/events_curated"
+    return write_clustered(curated_events(spark, base_dir), target, CURATED_EVENTS_CLUSTERING, rows_per_file)

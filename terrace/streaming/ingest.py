@@ -190,20 +190,25 @@ def _csv_header_schema(spark: SparkSession, paths: list[str], options: dict) ->
 
 def resolve_file_schema(
     spark: SparkSession, house: Lakehouse, source: FileSource, name: str
-) -> tuple[T.StructType | None, list[str]]:
+) -> tuple[T.StructType | None, list[str] | None]:
     """The schema for the next run, and the files landed since the last one.
 
+    The file list is only taken where the schema is inferred (None otherwise).
+
     Only file paths reach the driver (as Spark's own file source lists
     them); inference reads the new files on the executors.
     """
     pattern = f"{house.landing}/{source.path}"
-    paths = [r.path for r in _new_files(spark, house, name, pattern, source.options).collect()]
-    saved = schemas.load_schema(spark, house.schema_path(name))
     if source.format == "binaryFile":
-        return files.BINARY_FILE_SCHEMA, paths
+        return files.BINARY_FILE_SCHEMA, None
+    saved = schemas.load_schema(spark, house.schema_path(name))
     if source.schema:
+        # A fixed schema needs no look at the new files; the stream's own
+        # checkpoint knows which files it has read.
         resolved = schemas.parse_ddl(source.schema)
+        paths = None
     else:
+        paths = [r.path for r in _new_files(spark, house, name, pattern, source.options).collect()]
         if not paths:
             return saved, paths
         landed = _infer(spark, source, paths)
@@ -285,7 +290,7 @@ def start_flow(spark: SparkSession, house: Lakehouse, flow: Flow) -> Started:
         if isinstance(flow.source, FileSource):
             schema, new = resolve_file_schema(spark, house, flow.source, flow.sink.name)
             started.new_files = new
-            if schema is None or not new:
+            if schema is None or new == []:
                 # Nothing landed since the last run: the run succeeds and adds nothing.
                 return started
             stream = file_stream(spark, house, flow.source, schema)
@@ -304,7 +309,7 @@ def finish_flow(spark: SparkSession, house: Lakehouse, started: Started) -> None
     try:
         if started.query is not None:
             run_to_end(started.query, started.flow.sink.trigger)
-        if started.new_files is not None:
+        if started.new_files:
             _record_files(spark, house, started.flow.sink.name, started.new_files)
         register_view(spark, house, started.flow.sink.name, RAW_TABLE)
     except Exception as exc:
