@@ -1,0 +1,190 @@
+"""Ingest specs, schema evolution, rescued data, incremental history and plan shape."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import os
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from terrace.plans import events, marts, orders
+from terrace.sources import files, schemas
+from terrace.streaming import pipeline
+from terrace.streaming.ingest import FileSource, Flow, MessageSource, ingest, read_raw, validate_flows
+from terrace.streaming.sinks import Lakehouse, Partitioning, Sink, SpecError, Trigger
+
+DDL = "event_id string, event_ts string"
+
+
+def house_at(tmp_path, clock=None) -> Lakehouse:
+    return Lakehouse(
+        location=str(tmp_path / "tables"), meta=str(tmp_path / "meta"), landing=str(tmp_path / "land"), clock=clock
+    )
+
+
+def write_lines(folder, name, lines):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w") as handle:
+        handle.write("\n".join(lines) + "\n")
+
+
+@pytest.mark.parametrize(
+    "flows",
+    [
+        [Flow(FileSource("json", "x/*.json", schema=DDL), Sink("t", trigger=Trigger("continuous", "1 second")))],
+        [Flow(FileSource("json", "x/*.json", schema=DDL), Sink("t", trigger=Trigger("realTime", "1 second")))],
+        [Flow(FileSource("json", "x/*.json", schema=DDL), Sink("t", trigger=Trigger("once", False)))],
+        [Flow(FileSource("json", "x/*.json", schema=DDL), Sink("t", partition=Partitioning("column")))],
+        [Flow(FileSource("json", "x/*.json", schema=DDL), Sink("t", partition=Partitioning("year", "c")))],
+        [Flow(FileSource("json", "x/*.json", schema=DDL, schema_hints="a int"), Sink("t"))],
+        [Flow(MessageSource("json", DDL), Sink("t"))],
+        [Flow(FileSource("json", "a/*.json", schema=DDL), Sink("t")), Flow(FileSource("json", "b/*.json", schema=DDL), Sink("t"))],
+    ],
+    ids=["continuous-on-files", "realtime", "false-trigger", "column-without-column", "year-with-column",
+         "schema-with-hints", "no-topic", "duplicate-sink"],
+)
+def test_bad_specs_are_rejected_before_start(flows):
+    with pytest.raises(SpecError):
+        validate_flows(flows)
+
+
+def test_empty_spec_list_does_nothing(spark, tmp_path):
+    assert ingest(spark, house_at(tmp_path), []) == {}
+
+
+def test_schema_evolution_modes():
+    saved = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    landed = T.StructType(
+        [T.StructField("a", T.LongType()), T.StructField("b", T.StringType()), T.StructField("c", T.StringType())]
+    )
+    assert schemas.evolve(saved, landed, "addNewColumns").names == ["a", "b", "c"]
+    assert schemas.evolve(saved, landed, "addNewColumns")["a"].dataType == T.IntegerType()
+    widened = schemas.evolve(saved, landed, "addNewColumnsWithTypeWidening")
+    assert widened["a"].dataType == T.LongType() and widened.names == ["a", "b", "c"]
+    assert schemas.evolve(saved, landed, "none") == saved
+    assert schemas.evolve(saved, landed, "rescue") == saved
+    with pytest.raises(schemas.SchemaEvolutionError, match="c"):
+        schemas.evolve(saved, landed, "failOnNewColumns")
+    narrowed = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    with pytest.raises(schemas.SchemaEvolutionError):
+        schemas.evolve(saved, narrowed, "addNewColumnsWithTypeWidening")
+
+
+def test_json_rescue(spark):
+    # Made-up JSON lines, including a broken one.
+    lines = spark.createDataFrame(
+        [('{"a":1,"b":2}',), ('{"a":"x"}',), ("{bad",), ('{"a":null}',), ("",), ('{"A":3}',)], "value string"
+    )
+    schema = T.StructType([T.StructField("a", T.IntegerType())])
+    rows = files.parse_json_lines(lines, schema, rescue=True, corrupt_column=True).collect()
+    assert len(rows) == 5
+    assert rows[0]["a"] == 1 and json.loads(rows[0]["_rescued_data"]) == {"b": 2}
+    assert rows[1]["a"] is None and json.loads(rows[1]["_rescued_data"]) == {"a": "x"}
+    assert rows[2]["a"] is None and rows[2]["_rescued_data"] is None and rows[2]["_corrupt_record"] == "{bad"
+    assert rows[3]["a"] is None and rows[3]["_rescued_data"] is None
+    assert rows[4]["a"] is None and json.loads(rows[4]["_rescued_data"]) == {"A": 3}
+
+
+def test_file_ingest_reads_only_new_matching_files_and_resumes(spark, tmp_path):
+    house = house_at(tmp_path, clock=dt.datetime(2026, 2, 3))
+    folder = os.path.join(house.landing, "ev")
+    write_lines(folder, "app_events_01.json", ['{"event_id":"1","event_ts":"t","props":"p"}', '{"event_id":"2"}'])
+    write_lines(folder, "app_events_001.json", ['{"event_id":"9"}'])
+    flow = Flow(FileSource("json", "ev/app_events_??.json", schema=DDL, schema_evolution_mode="rescue"),
+                Sink("raw", partition=Partitioning("year_month")))
+    ingest(spark, house, [flow])
+    write_lines(folder, "app_events_02.json", ['{"event_id":"3"}'])
+    ingest(spark.newSession(), house, [flow])
+    ingest(spark, house, [flow])
+    raw = read_raw(spark, house, "raw")
+    assert sorted(r["event_id"] for r in raw.collect()) == ["1", "2", "3"]
+    assert {r["_ingested_year_month"] for r in raw.collect()} == {"2026-02"}
+    assert json.loads(raw.filter("event_id = '1'").collect()[0]["_rescued_data"]) == {"props": "p"}
+
+
+def test_add_new_columns_and_fail_on_new_columns(spark, tmp_path):
+    for mode, expect_fail in (("addNewColumns", False), ("failOnNewColumns", True)):
+        house = house_at(tmp_path / mode)
+        folder = os.path.join(house.landing, "ev")
+        flow = Flow(FileSource("json", "ev/*.json", schema_location=True, schema_evolution_mode=mode), Sink("raw"))
+        write_lines(folder, "a.json", ['{"event_id":"1"}'])
+        ingest(spark, house, [flow])
+        write_lines(folder, "b.json", ['{"event_id":"2","props":"x"}'])
+        if expect_fail:
+            with pytest.raises(Exception, match="props"):
+                ingest(spark, house, [flow])
+            assert [r["event_id"] for r in read_raw(spark, house, "raw").collect()] == ["1"]
+        else:
+            ingest(spark, house, [flow])
+            rows = {r["event_id"]: r["props"] for r in read_raw(spark, house, "raw").collect()}
+            assert rows == {"1": None, "2": "x"}
+
+
+CHANGES = (
+    "order_id string, customer_id string, order_status string, sales_channel string, order_total_eur string, "
+    "item_count int, op_type string, op_ts timestamp_ntz, sequence_num bigint, is_deleted boolean"
+)
+
+
+def raw_change(order, customer, op, seq, total="5.00"):
+    # Made-up raw change rows (total as landed text).
+    return (order, customer, "paid", "web", total, 1, op, dt.datetime(2026, 1, seq), seq, op == "D")
+
+
+def test_incremental_history_equals_full_rebuild_and_replays_are_harmless(spark, tmp_path):
+    house = house_at(tmp_path)
+    waves = [
+        [raw_change("O1", "C1", "I", 1), raw_change("O2", "C2", "D", 4)],
+        [raw_change("O1", "C9", "U", 3), raw_change("O2", "C2", "I", 2), raw_change("O3", None, "I", 1)],
+        [raw_change("O1", "C1", "U", 2), raw_change("O3", None, "D", 2), raw_change("O3", "C3", "I", 3)],
+    ]
+    settings = pipeline.PipelineSettings(order_buckets=4, customer_buckets=4)
+    seen = []
+    for batch_id, wave in enumerate(waves):
+        seen += wave
+        clean = orders.clean_changes(spark.createDataFrame(wave, CHANGES))
+        pipeline.apply_order_changes(spark, house, clean, batch_id, settings)
+        if batch_id == 1:
+            pipeline.apply_order_changes(spark, house, clean, batch_id, settings)
+        incremental = pipeline.read_derived(spark, house, pipeline.ORDERS_CURATED)
+        full = orders.history_of(orders.clean_changes(spark.createDataFrame(seen, CHANGES)))
+        assert incremental.exceptAll(full).count() == 0 and full.exceptAll(incremental).count() == 0
+    touched = {r["customer_id"] for r in spark.read.parquet(house.table_path(pipeline.TOUCHED_CUSTOMERS)).collect()}
+    assert {"C1", "C9", None} <= touched
+
+
+def test_history_is_one_shuffle(spark, sf01):
+    plan = orders.order_history(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_scans_prune_columns_and_push_filters(spark, sf01):
+    plan = marts.customer_360(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<event_ts:string,customer_id:string,source_file:string>" in plan
+    assert "PushedFilters: [IsNotNull(order_id)]" in plan or "IsNotNull(order_id)" in plan
+
+
+def test_clustered_layout_allows_skipping(spark, sf01, tmp_path):
+    curated = events.curated_events(spark, sf01)
+    table = pipeline.write_clustered(curated, str(tmp_path / "clustered"), events.CURATED_EVENTS_CLUSTERING, 2_000)
+    assert table.exceptAll(curated).count() == 0 and curated.exceptAll(table).count() == 0
+    window = (F.col("event_ts") >= F.lit("2026-02-01").cast("timestamp")) & (
+        F.col("event_ts") < F.lit("2026-02-03").cast("timestamp")
+    )
+    files_all = table.select(F.input_file_name()).distinct().count()
+    files_hit = table.filter(window).select(F.input_file_name()).distinct().count()
+    assert files_all > 3 and files_hit <= 2
+    assert table.filter(window).count() == curated.filter(window).count()
+
+
+def test_mart_money_types(spark, sf01):
+    mart = marts.customer_360(spark, sf01)
+    types = dict(mart.dtypes)
+    assert types["total_spent_eur"] == "decimal(22,2)" and types["avg_order_value_eur"] == "decimal(16,6)"
+    assert mart.filter(F.col("customer_id").isNull()).count() <= 1
+    assert mart.agg(F.sum("total_spent_eur")).collect()[0][0] > Decimal(0)
