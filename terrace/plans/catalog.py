@@ -107,3 +107,9 @@ def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def current_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products listed in the latest export, with that listing's attributes."""
     return scd.current_versions(product_history(spark, base_dir))
+
+
+def sensor_rule_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(dataset, rule_name, failed_rows, passed_rows) for the four sensor plausibility rules."""
+    raw = read_table(job_session(spark), base_dir, SENSOR_READINGS)
+    return quality.rule_counts(type_sensor_readings(raw), "sensors", SENSOR_RULES)

@@ -363,6 +363,24 @@ SELECT coalesce(s.field_id, f.field_id) AS field_id, coalesce(s.day, f.day) AS d
 FROM sensor_side s FULL OUTER JOIN forecast_side f ON s.field_id = f.field_id AND s.day = f.day
 """
 
+SENSOR_RULE_COUNTS_SQL = f"""
+WITH {_SENSORS_TYPED}
+SELECT 'sensors' AS dataset, 'valid_reading_time' AS rule_name, count(*) FILTER (WHERE NOT s1) AS failed_rows,
+       count(*) FILTER (WHERE s1) AS passed_rows FROM checked_sensors
+UNION ALL SELECT 'sensors', 'valid_temperature', count(*) FILTER (WHERE NOT s2), count(*) FILTER (WHERE s2) FROM checked_sensors
+UNION ALL SELECT 'sensors', 'valid_humidity', count(*) FILTER (WHERE NOT s3), count(*) FILTER (WHERE s3) FROM checked_sensors
+UNION ALL SELECT 'sensors', 'valid_soil_ph', count(*) FILTER (WHERE NOT s4), count(*) FILTER (WHERE s4) FROM checked_sensors
+"""
+
+FORECAST_ERROR_SQL = f"""
+WITH conditions AS ({FIELD_CONDITIONS_SQL})
+SELECT field_id, count(*) AS days, avg(forecast_temp_c - avg_temperature_c) AS mean_error_c,
+       avg(abs(forecast_temp_c - avg_temperature_c)) AS mean_abs_error_c,
+       max(abs(forecast_temp_c - avg_temperature_c)) AS max_abs_error_c
+FROM conditions WHERE avg_temperature_c IS NOT NULL AND forecast_temp_c IS NOT NULL
+GROUP BY field_id
+"""
+
 OFFSET_GAPS_SQL = """
 SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
        max("offset") AS last_offset,
@@ -398,4 +416,6 @@ def reference_sql() -> dict[str, str]:
         "stock_value_as_of_snapshot": STOCK_VALUE_AS_OF_SQL,
         "field_conditions": FIELD_CONDITIONS_SQL,
         "message_offset_gaps": OFFSET_GAPS_SQL,
+        "sensor_rule_counts": SENSOR_RULE_COUNTS_SQL,
+        "forecast_error_by_field": FORECAST_ERROR_SQL,
     }

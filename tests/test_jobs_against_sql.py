@@ -33,6 +33,8 @@ JOBS = {
     "stock_value_as_of_snapshot": marts.stock_value_as_of_snapshot,
     "field_conditions": marts.field_conditions,
     "message_offset_gaps": messages.message_offset_gaps,
+    "sensor_rule_counts": catalog.sensor_rule_counts,
+    "forecast_error_by_field": marts.forecast_error_by_field,
 }
 
 
