@@ -78,17 +78,26 @@ def record_spark_type(schema_json: str) -> T.StructType:
 # ---------------------------------------------------------------- encoding
 
 
+def _byte(value: Column) -> Column:
+    """A value in 0..255 as one byte of binary, from a constant table (no string round trip)."""
+    table = F.array(*[F.lit(bytearray([i])) for i in range(256)])
+    return F.element_at(table, value.cast("int") + 1)
+
+
 def _varint_bytes(value: Column, max_bytes: int = 5) -> Column:
-    """Unsigned LEB128 varint of a non-negative long, as binary."""
+    """Unsigned LEB128 varint of a non-negative long, as binary.
+
+    Values below 128 (every string shorter than 64 bytes) take the
+    one-byte branch.
+    """
     parts = []
     for i in range(max_bytes):
         rest = F.shiftright(value, 7 * i)
         chunk = rest.bitwiseAND(F.lit(127))
         more = F.shiftright(value, 7 * (i + 1)) > 0
-        byte = F.when(more, chunk.bitwiseOR(F.lit(128))).otherwise(chunk)
-        hex_byte = F.lpad(F.hex(byte), 2, "0")
-        parts.append(hex_byte if i == 0 else F.when(rest > 0, hex_byte).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
+        byte = _byte(F.when(more, chunk.bitwiseOR(F.lit(128))).otherwise(chunk))
+        parts.append(byte if i == 0 else F.when(rest > 0, byte).otherwise(F.lit(bytearray())))
+    return F.when(value < 128, _byte(value)).otherwise(F.concat(*parts))
 
 
 def encode_string(value: Column) -> Column:

@@ -57,7 +57,7 @@ def format_local_timestamp(ts: Column) -> Column:
 
 def base_name(path: Column) -> Column:
     """The last part of a slash-separated path."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def glob_to_regex(glob: str) -> str:

@@ -10,11 +10,10 @@ Change log to history (type 2)
   change yields nothing and a change after a delete starts a new version
   after a gap.
 
-  The whole fold is one shuffle on the key: the tie-break, the version
-  bounds and the arrival of each change are window functions over the same
-  key partitioning and sort, so Spark plans no second exchange or sort.
-  Keys of a change log are small groups (a handful of changes each), so no
-  key can hold an outsized share of the rows.
+  The tie-break is a grouped aggregate per (key, sequence), merged
+  map-side, so any number of redelivered copies collapses before the
+  shuffle; the version bounds are then window functions over each key's
+  distinct changes.
 
 Snapshots to history (type 2)
   Full exports listed at distinct dates: a version starts where an entity
@@ -55,25 +54,25 @@ def fold_changes(
     With ``arrival`` (a timestamp column), two more columns give the
     earliest arrival of the opening and of the closing change:
     ``_start_arrival`` and ``_end_arrival``.
+
+    Two steps. First, one change per (key, sequence) is chosen by a
+    grouped ``max`` of the tie rank, which aggregates map-side, so
+    redelivered copies collapse before any shuffle however many there
+    are. Then each key's distinct changes are ordered by sequence and the
+    next one bounds each version.
     """
     keys = list(keys)
-    by_key = Window.partitionBy(*keys)
-    in_sequence = by_key.orderBy(F.col(sequence_by).asc())
-    ranked_in_sequence = by_key.orderBy(F.col(sequence_by).asc(), F.col("_rank").desc())
-
-    df = changes.withColumn("_rank", _tie_rank(is_delete, payload))
+    aggs = [F.max(_tie_rank(is_delete, payload)).alias("_rank")]
     if arrival:
-        df = df.withColumn(
-            "_arrival", F.min(arrival).over(Window.partitionBy(*keys, sequence_by))
-        )
-    winners = df.withColumn("_prev_seq", F.lag(sequence_by).over(ranked_in_sequence)).filter(
-        F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col(sequence_by))
-    )
+        aggs.append(F.min(arrival).alias("_arrival"))
+    winners = changes.groupBy(*keys, sequence_by).agg(*aggs)
+    in_sequence = Window.partitionBy(*keys).orderBy(F.col(sequence_by).asc())
     bounded = winners.withColumn(END, F.lead(sequence_by).over(in_sequence))
     if arrival:
         bounded = bounded.withColumn("_end_arrival", F.lead("_arrival").over(in_sequence))
-    versions = bounded.filter(~F.col("_rank._is_delete")).withColumn(START, F.col(sequence_by))
-    out = keys + [c for c in payload if c not in keys] + [START, END]
+    versions = bounded.filter(~F.col("_rank._is_delete"))
+    out = keys + [F.col(f"_rank.{c}").alias(c) for c in payload if c not in keys]
+    out += [F.col(sequence_by).alias(START), END]
     if arrival:
         out += [F.col("_arrival").alias("_start_arrival"), "_end_arrival"]
     return versions.select(*out)
@@ -134,8 +133,9 @@ def snapshots_to_history(
     The snapshot dates are numbered once. That list has one row per
     export (it grows with the calendar, not with the data), so the join
     back to the listings is left to adaptive execution, which broadcasts
-    it after measuring its size. The walk over each entity's listings is
-    one shuffle on the key; the grouping into versions reuses it.
+    it after measuring its size. Copies of a listing collapse map-side;
+    the walk over each entity's listings is one shuffle on the key, and
+    the grouping into versions reuses it.
     """
     keys = list(keys)
     attributes = list(attributes)
@@ -145,12 +145,10 @@ def snapshots_to_history(
         .withColumn("_idx", F.row_number().over(Window.orderBy(snapshot_col)))
         .withColumn("_next_date", F.lead(snapshot_col).over(Window.orderBy(snapshot_col)))
     )
-    listed = snapshots.select(*keys, snapshot_col, *attributes).join(dates, snapshot_col)
+    # Repeated listings at one date are identical copies; they collapse map-side.
+    listings = snapshots.select(*keys, snapshot_col, *attributes).dropDuplicates([*keys, snapshot_col])
+    distinct = listings.join(dates, snapshot_col)
     walk = Window.partitionBy(*keys).orderBy("_idx")
-    # Repeated listings at one date are identical copies: keep the first.
-    distinct = listed.withColumn("_prev_idx", F.lag("_idx").over(walk)).filter(
-        F.col("_prev_idx").isNull() | (F.col("_prev_idx") != F.col("_idx"))
-    )
     prev = distinct.select(
         "*",
         F.lag("_idx").over(walk).alias("_before_idx"),

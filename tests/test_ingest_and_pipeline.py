@@ -157,9 +157,13 @@ def test_incremental_history_equals_full_rebuild_and_replays_are_harmless(spark,
     assert {"C1", "C9", None} <= touched
 
 
-def test_history_is_one_shuffle(spark, sf01):
+def test_history_merges_copies_before_the_shuffle(spark, sf01):
     plan = orders.order_history(spark, sf01)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == 2
+    lines = [line.strip() for line in plan.splitlines()]
+    first_exchange = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    below = " ".join(lines[first_exchange:])
+    assert "partial_max" in below, "copies must collapse map-side before the first exchange"
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
