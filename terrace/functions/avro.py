@@ -78,10 +78,13 @@ def record_spark_type(schema_json: str) -> T.StructType:
 # ---------------------------------------------------------------- encoding
 
 
+# Every byte value 0..255 in order; substring of it turns a number into one byte.
+_BYTE_VALUES = bytes(range(256))
+
+
 def _byte(value: Column) -> Column:
-    """A value in 0..255 as one byte of binary, from a constant table (no string round trip)."""
-    table = F.array(*[F.lit(bytearray([i])) for i in range(256)])
-    return F.element_at(table, value.cast("int") + 1)
+    """A value in 0..255 as one byte of binary."""
+    return F.substring(F.lit(bytearray(_BYTE_VALUES)), value.cast("int") + 1, F.lit(1))
 
 
 def _varint_bytes(value: Column, max_bytes: int = 5) -> Column:
@@ -100,20 +103,27 @@ def _varint_bytes(value: Column, max_bytes: int = 5) -> Column:
     return F.when(value < 128, _byte(value)).otherwise(F.concat(*parts))
 
 
-def encode_string(value: Column) -> Column:
-    """Avro encoding of one non-null string: zigzag length, then UTF-8 bytes."""
-    utf8 = F.encode(value, "UTF-8")
-    zigzag = F.octet_length(utf8).cast("long") * 2
-    return F.concat(_varint_bytes(zigzag), utf8)
-
+def with_string_record(df: DataFrame, schema_json: str, columns: dict[str, Column], alias: str) -> DataFrame:
+    """Add column ``alias``: the bare Avro encoding (no header, no framing) of a record of strings.
 
-def encode_string_record(schema_json: str, columns: dict[str, Column]) -> Column:
-    """Bare Avro encoding (no header, no framing) of a record of non-null strings."""
+    Each field is written as the zigzag varint of its UTF-8 byte length,
+    then the bytes. The UTF-8 bytes and lengths are computed once in a
+    projection before the record is assembled.
+    """
     fields = parse_record_schema(schema_json)
     for name, ftype, nullable in fields:
         if ftype != "string" or nullable:
             raise AvroSchemaError(f"field {name}: the encoder writes non-null strings only")
-    return F.concat(*[encode_string(columns[name]) for name, _, _ in fields])
+    utf8 = [F.encode(columns[name], "UTF-8").alias(f"_avro_u{i}") for i, (name, _, _) in enumerate(fields)]
+    staged = df.select("*", *utf8)
+    staged = staged.select(
+        "*", *[(F.octet_length(f"_avro_u{i}").cast("long") * 2).alias(f"_avro_z{i}") for i in range(len(fields))]
+    )
+    record = F.concat(
+        *[F.concat(_varint_bytes(F.col(f"_avro_z{i}")), F.col(f"_avro_u{i}")) for i in range(len(fields))]
+    )
+    helpers = [f"_avro_{kind}{i}" for kind in ("u", "z") for i in range(len(fields))]
+    return staged.withColumn(alias, record).drop(*helpers)
 
 
 # ---------------------------------------------------------------- decoding

@@ -161,10 +161,8 @@ def encode_avro_events(events: DataFrame) -> DataFrame:
     """
     complete = events.dropna(subset=APP_EVENT_FIELDS)
     text = _event_text_columns(complete)
-    return complete.select(
-        F.encode(F.col("session_id"), "UTF-8").alias("key"),
-        avro.encode_string_record(APP_EVENT_AVRO_SCHEMA, text).alias("value"),
-    )
+    encoded = avro.with_string_record(complete, APP_EVENT_AVRO_SCHEMA, text, "_record")
+    return encoded.select(F.encode(F.col("session_id"), "UTF-8").alias("key"), F.col("_record").alias("value"))
 
 
 def as_published(encoded: DataFrame, topic: str, fmt: str) -> DataFrame:
