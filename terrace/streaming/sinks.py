@@ -189,8 +189,11 @@ def register_view(spark: SparkSession, house: Lakehouse, name: str, kind: str) -
     """Name a table in the catalog namespace, so audits can list it.
 
     ``kind`` records what the table is (streaming table, materialized view,
-    raw table); it is kept as the view comment.
+    raw table); it is kept as the view comment. The view reads the table's
+    folder, so it is created once and sees later writes.
     """
+    if house.registered.get(name) == kind:
+        return
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {house.schema}")
     path = house.table_path(name).replace("`", "``")
     try:
