@@ -12,15 +12,11 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from terrace.functions import avro
 from terrace.functions.parsing import format_local_timestamp
 
 ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "headers"]
-HEADER_TYPE = T.ArrayType(
-    T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
-)
 # Framing of registry-encoded payloads: a marker byte and a 4-byte schema id.
 FRAME_HEADER_BYTES = 5
 
@@ -175,14 +171,12 @@ def as_published(encoded: DataFrame, topic: str, fmt: str) -> DataFrame:
     return encoded.select("key", "value", F.lit(topic).alias("topic"), F.array(header).alias("headers"))
 
 
-def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str], table_reader=None) -> DataFrame:
-    """A stream of messages from a broker, or from a message table standing for one.
+def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
+    """A stream of messages from a broker reader (``fmt`` is ``kafka`` for Kafka-protocol brokers).
 
-    ``options`` are passed to the Kafka reader unchanged and are never
-    logged, since they carry connection secrets.
+    ``options`` are passed to the reader unchanged and are never logged,
+    since they carry connection secrets.
     """
-    if table_reader is not None:
-        return table_reader()
     reader = spark.readStream.format(fmt)
     for key, value in options.items():
         reader = reader.option(key, value)

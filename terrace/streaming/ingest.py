@@ -29,7 +29,6 @@ from terrace.streaming.sinks import (
     Lakehouse,
     Sink,
     SpecError,
-    Trigger,
     append_stream,
     register_view,
     run_to_end,
