@@ -116,7 +116,7 @@ def clustered_curated_events(spark: SparkSession, base_dir: str, rows_per_file:
     event-time range reads few files (Parquet min/max statistics).
     """
     from terrace.session import new_workspace
-    from terrace.streaming.pipeline import write_clustered
+    from terrace.streaming.incremental import write_clustered
 
     target = f"{new_workspace(spark, 'clustered-events')}/events_curated"
     return write_clustered(curated_events(spark, base_dir), target, CURATED_EVENTS_CLUSTERING, rows_per_file)

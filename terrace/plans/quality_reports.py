@@ -1,6 +1,6 @@
 """Data-quality metrics over the event and order rules.
 
-Rule counts are the expectation metrics a pipeline reports per run; the
+Rule counts are the expectation metrics a job reports per run; the
 per-file breakdown points triage at the landed files that carry bad rows.
 """
 

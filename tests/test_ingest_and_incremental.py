@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from terrace.plans import events, marts, orders
 from terrace.sources import files, schemas
-from terrace.streaming import pipeline
+from terrace.streaming import incremental
 from terrace.streaming.ingest import FileSource, Flow, MessageSource, ingest, read_raw, validate_flows
 from terrace.streaming.sinks import Lakehouse, Partitioning, Sink, SpecError, Trigger
 
@@ -142,18 +142,18 @@ def test_incremental_history_equals_full_rebuild_and_replays_are_harmless(spark,
         [raw_change("O1", "C9", "U", 3), raw_change("O2", "C2", "I", 2), raw_change("O3", None, "I", 1)],
         [raw_change("O1", "C1", "U", 2), raw_change("O3", None, "D", 2), raw_change("O3", "C3", "I", 3)],
     ]
-    settings = pipeline.PipelineSettings(order_buckets=4, customer_buckets=4)
+    settings = incremental.IncrementalSettings(order_buckets=4, customer_buckets=4)
     seen = []
     for batch_id, wave in enumerate(waves):
         seen += wave
         clean = orders.clean_changes(spark.createDataFrame(wave, CHANGES))
-        pipeline.apply_order_changes(spark, house, clean, batch_id, settings)
+        incremental.apply_order_changes(spark, house, clean, batch_id, settings)
         if batch_id == 1:
-            pipeline.apply_order_changes(spark, house, clean, batch_id, settings)
-        incremental = pipeline.read_derived(spark, house, pipeline.ORDERS_CURATED)
+            incremental.apply_order_changes(spark, house, clean, batch_id, settings)
+        applied = incremental.read_derived(spark, house, incremental.ORDERS_CURATED)
         full = orders.history_of(orders.clean_changes(spark.createDataFrame(seen, CHANGES)))
-        assert incremental.exceptAll(full).count() == 0 and full.exceptAll(incremental).count() == 0
-    touched = {r["customer_id"] for r in spark.read.parquet(house.table_path(pipeline.TOUCHED_CUSTOMERS)).collect()}
+        assert applied.exceptAll(full).count() == 0 and full.exceptAll(applied).count() == 0
+    touched = {r["customer_id"] for r in spark.read.parquet(house.table_path(incremental.TOUCHED_CUSTOMERS)).collect()}
     assert {"C1", "C9", None} <= touched
 
 
@@ -175,7 +175,7 @@ def test_scans_prune_columns_and_push_filters(spark, sf01):
 
 def test_clustered_layout_allows_skipping(spark, sf01, tmp_path):
     curated = events.curated_events(spark, sf01)
-    table = pipeline.write_clustered(curated, str(tmp_path / "clustered"), events.CURATED_EVENTS_CLUSTERING, 2_000)
+    table = incremental.write_clustered(curated, str(tmp_path / "clustered"), events.CURATED_EVENTS_CLUSTERING, 2_000)
     assert table.exceptAll(curated).count() == 0 and curated.exceptAll(table).count() == 0
     window = (F.col("event_ts") >= F.lit("2026-02-01").cast("timestamp")) & (
         F.col("event_ts") < F.lit("2026-02-03").cast("timestamp")
