@@ -171,3 +171,49 @@ def snapshots_to_history(
         F.max_by(F.col("_next_date"), F.col("_idx")).alias(END),
     )
     return versions.select(*keys, *[F.col("_attrs." + c).alias(c) for c in attributes], START, END)
+
+
+def apply_snapshot(
+    history: DataFrame,
+    snapshot: DataFrame,
+    keys: Sequence[str],
+    attributes: Sequence[str],
+    snapshot_date,
+) -> DataFrame:
+    """History after one more full snapshot taken at ``snapshot_date``.
+
+    The date must be later than every snapshot already applied. Closed
+    versions stay as they are. An open version stays open when its entity
+    is listed with the same attributes (compared null-safely); it closes
+    at the new date when the entity is missing or changed, and a changed
+    or newly listed entity opens a version there. The result equals the
+    history rebuilt from all snapshots (``snapshots_to_history``).
+
+    Only open versions meet the snapshot, in one full outer join on the
+    key; their number is bounded by the entities listed at the last date.
+    """
+    keys = list(keys)
+    attributes = list(attributes)
+    date_type = history.schema[START].dataType
+    day = F.lit(snapshot_date).cast(date_type)
+    no_end = F.lit(None).cast(date_type)
+    closed = history.filter(F.col(END).isNotNull())
+    open_now = history.filter(F.col(END).isNull()).select(
+        *keys,
+        *[F.col(c).alias("_old_" + c) for c in attributes],
+        F.col(START).alias("_old_start"),
+        F.lit(True).alias("_was_open"),
+    )
+    listed = snapshot.select(*keys, *attributes).dropDuplicates(keys).withColumn("_listed", F.lit(True))
+    met = open_now.join(listed, keys, "full_outer")
+    was_open = F.coalesce(F.col("_was_open"), F.lit(False))
+    is_listed = F.coalesce(F.col("_listed"), F.lit(False))
+    stays_open = was_open & is_listed & _null_safe_equal(attributes, "_old_")
+    previous = met.filter(was_open).select(
+        *keys,
+        *[F.col("_old_" + c).alias(c) for c in attributes],
+        F.col("_old_start").alias(START),
+        F.when(stays_open, no_end).otherwise(day).alias(END),
+    )
+    opened = met.filter(is_listed & ~stays_open).select(*keys, *attributes, day.alias(START), no_end.alias(END))
+    return closed.unionByName(previous).unionByName(opened)

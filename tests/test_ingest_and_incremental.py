@@ -192,3 +192,14 @@ def test_mart_money_types(spark, sf01):
     assert types["total_spent_eur"] == "decimal(22,2)" and types["avg_order_value_eur"] == "decimal(16,6)"
     assert mart.filter(F.col("customer_id").isNull()).count() <= 1
     assert mart.agg(F.sum("total_spent_eur")).collect()[0][0] > Decimal(0)
+
+
+def test_streams_record_rule_metrics(spark, tmp_path):
+    house = house_at(tmp_path)
+    raw = house.table_path(incremental.ORDERS_RAW)
+    rows = [raw_change("O1", "C1", "I", 1), raw_change("O2", "C2", "X", 2), raw_change(None, "C3", "I", 3, total="n/a")]
+    spark.createDataFrame(rows, CHANGES).write.parquet(raw)
+    incremental.update_orders(spark, house, incremental.IncrementalSettings(order_buckets=4, customer_buckets=4))
+    got = {r["rule_name"]: (r["failed_rows"], r["passed_rows"]) for r in incremental.rule_metrics(spark, house).collect()}
+    assert got == {"valid_order_id": (1, 2), "valid_order_total": (1, 2), "valid_cdc_operation": (1, 2)}
+    assert incremental.read_derived(spark, house, incremental.ORDERS_QUARANTINE).count() == 2

@@ -277,3 +277,15 @@ def test_as_of(spark):
     assert at(0) == []
     assert at(3) == [("O1", 3), ("O2", 1)]
     assert at(5) == [("O2", 1)]
+
+
+def test_snapshots_applied_one_at_a_time_equal_full_history(spark, odd):
+    exports = spark.read.parquet(f"{odd}/product_exports.parquet")
+    dates = sorted(r[0] for r in exports.select("export_date").distinct().collect())
+    attrs = catalog.PRODUCT_ATTRIBUTES
+    history = scd.snapshots_to_history(exports.filter(F.col("export_date") == dates[0]), ["product_id"], "export_date", attrs)
+    for day in dates[1:]:
+        history = scd.apply_snapshot(history, exports.filter(F.col("export_date") == day), ["product_id"], attrs, day)
+        history = history.checkpoint()
+    full = catalog.product_history_of(exports)
+    assert history.exceptAll(full).count() == 0 and full.exceptAll(history).count() == 0
