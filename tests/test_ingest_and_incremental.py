@@ -203,3 +203,20 @@ def test_streams_record_rule_metrics(spark, tmp_path):
     got = {r["rule_name"]: (r["failed_rows"], r["passed_rows"]) for r in incremental.rule_metrics(spark, house).collect()}
     assert got == {"valid_order_id": (1, 2), "valid_order_total": (1, 2), "valid_cdc_operation": (1, 2)}
     assert incremental.read_derived(spark, house, incremental.ORDERS_QUARANTINE).count() == 2
+
+
+def test_a_failing_flow_lets_the_others_finish_then_raises(spark, tmp_path):
+    from terrace.streaming.ingest import IngestError
+
+    house = house_at(tmp_path)
+    write_lines(os.path.join(house.landing, "good"), "a.json", ['{"event_id":"1"}'])
+    # Made-up CSV files whose headers disagree, so schema resolution refuses them.
+    write_lines(os.path.join(house.landing, "bad"), "a.csv", ["x,y", "1,2"])
+    write_lines(os.path.join(house.landing, "bad"), "b.csv", ["y,x", "3,4"])
+    flows = [
+        Flow(FileSource("csv", "bad/*.csv", schema_location=True), Sink("bad_raw")),
+        Flow(FileSource("json", "good/*.json", schema=DDL), Sink("good_raw")),
+    ]
+    with pytest.raises(IngestError, match="bad_raw"):
+        ingest(spark, house, flows)
+    assert [r["event_id"] for r in read_raw(spark, house, "good_raw").collect()] == ["1"]
