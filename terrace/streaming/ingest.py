@@ -122,6 +122,11 @@ def validate_flows(flows: list[Flow]) -> None:
 # ------------------------------------------------------------ file flows
 
 
+def source_pattern(house: Lakehouse, source: FileSource) -> str:
+    """The source's path under the landing folder, or as given when the lakehouse names none."""
+    return f"{house.landing.rstrip('/')}/{source.path}" if house.landing else source.path
+
+
 def _manifest_path(house: Lakehouse, name: str) -> str:
     return f"{house.meta}/manifests/{name}"
 
@@ -197,7 +202,7 @@ def resolve_file_schema(
     Only file paths reach the driver (as Spark's own file source lists
     them); inference reads the new files on the executors.
     """
-    pattern = f"{house.landing}/{source.path}"
+    pattern = source_pattern(house, source)
     if source.format == "binaryFile":
         return files.BINARY_FILE_SCHEMA, None
     saved = schemas.load_schema(spark, house.schema_path(name))
@@ -221,7 +226,7 @@ def resolve_file_schema(
 
 def file_stream(spark: SparkSession, house: Lakehouse, source: FileSource, schema: T.StructType) -> DataFrame:
     """Stream of a file source: ``_ingested_at``, file lineage, then the payload."""
-    pattern = f"{house.landing}/{source.path}"
+    pattern = source_pattern(house, source)
     options = dict(source.options)
     lineage = files.lineage_columns(source.format)
     ingested = house.ingested_at().alias("_ingested_at")
