@@ -220,3 +220,16 @@ def test_a_failing_flow_lets_the_others_finish_then_raises(spark, tmp_path):
     with pytest.raises(IngestError, match="bad_raw"):
         ingest(spark, house, flows)
     assert [r["event_id"] for r in read_raw(spark, house, "good_raw").collect()] == ["1"]
+
+
+def test_full_mart_refresh_is_listed_by_the_audit(spark, sf001, tmp_path):
+    house = house_at(tmp_path)
+    house.schema = "marts_refresh_test"
+    marts.refresh_marts(spark, sf001, house)
+    marts.refresh_marts(spark, sf001, house, ["customer_360"])
+    counts = {r["table_name"]: r["row_count"] for r in incremental.audit_row_counts(spark, house.schema).collect()}
+    assert counts["marts_refresh_test.customer_360"] == marts.customer_360(spark, sf001).count()
+    assert set(counts) == {f"marts_refresh_test.{n}" for n in ("customer_360", "daily_sales_summary", "field_conditions", "current_stock")}
+    written = spark.read.parquet(house.table_path("current_stock"))
+    fresh = marts.current_stock(spark, sf001)
+    assert written.exceptAll(fresh).count() == 0 and fresh.exceptAll(written).count() == 0
