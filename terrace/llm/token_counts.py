@@ -29,7 +29,8 @@ def frequent_words(docs: DataFrame, text: Column) -> list[str]:
     merged = F.expr(f"approx_top_k_combine(summary, {_TRACKED_WORDS})")
     top = F.expr(f"approx_top_k_estimate(summary, {FREQUENT_WORDS})")
     partial = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGES)).alias("part")).agg(tracked.alias("summary"))
-    return [row.word for row in partial.agg(merged.alias("summary")).select(F.inline(top).alias("word", "n")).collect()]
+    merging = partial.groupBy(F.lit("all")).agg(merged.alias("summary"))  # with a key, empty partitions add no summary
+    return [row.word for row in merging.select(F.inline(top).alias("word", "n")).collect()]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:
