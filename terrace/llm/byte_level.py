@@ -40,19 +40,21 @@ def load(path: str):
 class WordCache:
     """Encoded words of one worker.
 
-    ``value`` turns a word's ids into what is kept for it. The cache holds
+    ``value`` turns a word's ids into what is kept for it; values of words
+    that follow each other are added. The cache holds
     two generations of ``limit`` words, so rare words leave and recurring
     ones stay; words given to ``keep`` never leave.
     """
 
-    def __init__(self, path: str, value: Callable[[np.ndarray], Any], limit: int = 400_000):
+    def __init__(self, path: str, value: Callable[[np.ndarray], Any], limit: int = 500_000):
         self._tokenizer, self._widths = load(path)
         self._value, self._limit = value, limit
         self._known: dict[str, Any] = {}
         self._recent: dict[str, Any] = {}
         self._older: dict[str, Any] = {}
         self._parts: dict[str, Any] = {}
-        self.line_break = value(np.array(self._tokenizer.encode("\n", add_special_tokens=False).ids, "<u4"))
+        self.line_break, *marks = (value(np.array(self._tokenizer.encode(x, add_special_tokens=False).ids, "<u4")) for x in "\n,.")
+        self._marks = dict(zip(",.", marks, strict=True))
 
     def keep(self, known: dict[str, Any]) -> None:
         """Take over words whose values are known already."""
@@ -76,14 +78,16 @@ class WordCache:
 
     def _learn(self, words: set[str]) -> bool:
         """Add words to the cache; false if white space repeats, as it then belongs together."""
-        if not all(map(_PLAIN_WORD.fullmatch, words)):
-            return False
-        unseen = []
+        unseen, ended = [], []
         for word in words:
-            if (kept := self._older.get(word)) is None:
-                unseen.append(word)
-            else:
+            if (kept := self._older.get(word)) is not None:
                 self._recent[word] = kept
+            elif word[-1:] in self._marks and "A" <= word[-2:-1] < "\u0250" and word[-2].isalpha():
+                ended.append(word)
+            else:
+                unseen.append(word)
+        if not all(map(_PLAIN_WORD.fullmatch, unseen)):
+            return False
         for at in range(0, len(unseen), 100):
             some = unseen[at : at + 100]
             marked = [word if word[0] == "\n" else " " + word for word in some]
@@ -94,6 +98,11 @@ class WordCache:
             for word, end in zip(some, cuts.tolist(), strict=True):
                 self._recent[word] = self._value(ids[begin:end])
                 begin = end
+        if ended:  # a comma or full stop after a letter is a pre-token of its own
+            if not self._learn({word[:-1] for word in ended}.difference(self._recent)):
+                return False
+            for word in ended:
+                self._recent[word] = self._recent[word[:-1]] + self._marks[word[-1]]
         return True
 
     def learnt(self, words: Iterable[str]) -> dict[str, Any]:

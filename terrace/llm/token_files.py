@@ -40,36 +40,43 @@ _NULL_ID = np.uint64(1 << 32)
 
 def pack(values: np.ndarray) -> np.ndarray:
     """Simple-8b words of non-negative integers below 2**60."""
-    values = np.asarray(values, np.uint64)
     n = len(values)
     if not n:
         return np.zeros(0, np.uint64)
-    if values.max() >> _SELECTOR_SHIFT:
+    if int(values.max()) >> 60:
         raise ValueError("ids of 60 bits or more cannot be packed")
-    padded = np.concatenate([values, np.zeros(60, np.uint64)])
-    chosen = np.full(n, ESCAPE)
-    at, widest, reach = np.arange(n), values, 1
-    for selector, (count, bits) in enumerate(PACKINGS):  # what fits a narrow packing fits every wider one
+    padded = np.concatenate([values, np.zeros(60, values.dtype)])
+    fitting = np.zeros(n, np.int8)  # packings that fit from each id on; what fits a narrow one fits all wider ones
+    at, widest, reach = slice(0, n), padded[:n], 1
+    for count, bits in PACKINGS:
         for step in range(reach, count):
-            widest = np.maximum(widest, padded[at + step])
-        fits = widest < np.uint64(1 << bits)
-        at, widest, reach = at[fits], widest[fits], count
-        if not len(at):
+            widest = np.maximum(widest, padded[step : step + n] if isinstance(at, slice) else padded[at + step])
+        fits = widest < 1 << bits
+        fitting[at] += fits
+        if not isinstance(at, slice):
+            at, widest = at[fits], widest[fits]
+        elif 2 * np.count_nonzero(fits) < n:
+            at = np.flatnonzero(fits)
+            widest = widest[at]
+        if not len(widest):
             break
-        chosen[at] = selector
-    steps = np.array([count for count, _ in PACKINGS] + [1])[chosen].tolist()
+        reach = count
+    steps = np.array([1] + [count for count, _ in PACKINGS])[fitting].tolist()
     starts, i = [], 0
     while i < n:
         starts.append(i)
         i += steps[i]
     begins = np.array(starts)
-    selectors = chosen[begins]
-    words = selectors.astype(np.uint64) << _SELECTOR_SHIFT
-    for selector in np.unique(selectors).tolist():
-        count, bits = (1, 60) if selector == ESCAPE else PACKINGS[selector]
-        rows = np.flatnonzero(selectors == selector)
-        for k in range(count):
-            words[rows] |= padded[begins[rows] + k] << np.uint64(k * bits)
+    fitting = fitting[begins]
+    words = np.zeros(len(begins), np.uint64)
+    for found in np.unique(fitting).tolist():
+        selector, (count, bits) = (found - 1, PACKINGS[found - 1]) if found else (ESCAPE, (1, 60))
+        rows = np.flatnonzero(fitting == found)
+        first = begins[rows]
+        word = padded[first].astype(np.uint64) | np.uint64(selector << 60)
+        for k in range(1, count):
+            word |= padded[first + k].astype(np.uint64) << np.uint64(k * bits)
+        words[rows] = word
     return words
 
 
