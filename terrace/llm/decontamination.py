@@ -11,11 +11,12 @@ case and any ASCII white space as a space.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from terrace.llm.tables import read
 _Q = 8  # a q-gram is one 64-bit word
 _FOLD = bytes(32 if x in b"\t\n\v\f\r" else x for x in bytes(range(256)).lower())
 _EDIT = 1 << 32
+_FOUND = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 #: Bytes of benchmark text searched for in one pass over the documents.
 _BLOCK_BYTES = 4 << 20
 
@@ -132,26 +134,26 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
         yield tuple(block)
 
 
+def _search(block: Broadcast, edit_share: float) -> Callable[[Column], Column]:
+    kind = pa.list_(pa.struct([(x, pa.int64()) for x in ("item_id", "start", "end", "edits")]))
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = _index(block.value, edit_share)
+        for texts in batches:
+            yield pa.array([index.find(x or "") for x in texts.to_pylist()], kind)
+
+    return F.arrow_udf(search, _FOUND)
+
+
 def passages_in(text: Column, benchmark: DataFrame, edit_share: float = 0.1) -> Column:
     """An array of the benchmark passages that a text holds: item_id, start, end, edits.
 
     A passage counts if at most ``edit_share`` of its bytes are edited.
     Null text holds none, and neither does an empty benchmark find any.
     """
-    kind = "array<struct<item_id: long, start: long, end: long, edits: long>>"
-    struct = pa.list_(pa.struct([(x, pa.int64()) for x in ("item_id", "start", "end", "edits")]))
     context = benchmark.sparkSession.sparkContext
-    found = [F.array().cast(kind)]
-    for block in _blocks(benchmark):
-        shared = context.broadcast(block)
-
-        def search(batches: Iterator[pa.Array], shared=shared) -> Iterator[pa.Array]:
-            index = _index(shared.value, edit_share)
-            for texts in batches:
-                yield pa.array([index.find(x or "") for x in texts.to_pylist()], struct)
-
-        found.append(F.arrow_udf(search, kind)(text))
-    return F.concat(*found)
+    searches = [_search(context.broadcast(block), edit_share)(text) for block in _blocks(benchmark)]
+    return F.concat(F.array().cast(_FOUND), *searches)
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
