@@ -34,6 +34,10 @@ HISTORY_PAYLOAD = [
     "item_count",
     "op_ts",
 ]
+CLEAN_SCHEMA = (
+    "order_id string, customer_id string, order_status string, sales_channel string, order_total_eur decimal(12,2), "
+    "item_count int, op_type string, op_ts timestamp, sequence_num bigint, is_deleted boolean"
+)
 # Changes applied as deletes.
 DELETE = "op_type = 'D'"
 # A point in the sequence-number space, used by the point-in-time query.

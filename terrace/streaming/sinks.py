@@ -185,21 +185,21 @@ def read_table(spark: SparkSession, house: Lakehouse, name: str, schema: T.Struc
     return reader.parquet(house.table_path(name))
 
 
-def register_view(spark: SparkSession, house: Lakehouse, name: str, kind: str) -> None:
+def register_view(spark: SparkSession, house: Lakehouse, name: str, kind: str, query: str | None = None) -> None:
     """Name a table in the catalog namespace, so audits can list it.
 
     ``kind`` records what the table is (streaming table, materialized view,
     raw table); it is kept as the view comment. The view reads the table's
-    folder, so it is created once and sees later writes.
+    folder, by ``query`` if given, so it is created once and sees later
+    writes.
     """
     if house.registered.get(name) == kind:
         return
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {house.schema}")
-    path = house.table_path(name).replace("`", "``")
+    query = query or f"SELECT * FROM parquet.`{house.table_path(name)}`"
     try:
         spark.sql(
-            f"CREATE OR REPLACE VIEW {house.qualified(name)} COMMENT '{kind}' "
-            f"AS SELECT * FROM parquet.`{path}`"
+            f"CREATE OR REPLACE VIEW {house.qualified(name)} COMMENT '{kind}' AS {query}"
         )
     except AnalysisException:
         # Nothing has been written yet; the view is named after the first write.

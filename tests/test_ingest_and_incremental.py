@@ -142,14 +142,13 @@ def test_incremental_history_equals_full_rebuild_and_replays_are_harmless(spark,
         [raw_change("O1", "C9", "U", 3), raw_change("O2", "C2", "I", 2), raw_change("O3", None, "I", 1)],
         [raw_change("O1", "C1", "U", 2), raw_change("O3", None, "D", 2), raw_change("O3", "C3", "I", 3)],
     ]
-    settings = incremental.IncrementalSettings(order_buckets=4, customer_buckets=4)
     seen = []
     for batch_id, wave in enumerate(waves):
         seen += wave
         clean = orders.clean_changes(spark.createDataFrame(wave, CHANGES))
-        incremental.apply_order_changes(spark, house, clean, batch_id, settings)
+        incremental.apply_order_changes(spark, house, clean, batch_id)
         if batch_id == 1:
-            incremental.apply_order_changes(spark, house, clean, batch_id, settings)
+            incremental.apply_order_changes(spark, house, clean, batch_id)
         applied = incremental.read_derived(spark, house, incremental.ORDERS_CURATED)
         full = orders.history_of(orders.clean_changes(spark.createDataFrame(seen, CHANGES)))
         assert applied.exceptAll(full).count() == 0 and full.exceptAll(applied).count() == 0
@@ -199,7 +198,7 @@ def test_streams_record_rule_metrics(spark, tmp_path):
     raw = house.table_path(incremental.ORDERS_RAW)
     rows = [raw_change("O1", "C1", "I", 1), raw_change("O2", "C2", "X", 2), raw_change(None, "C3", "I", 3, total="n/a")]
     spark.createDataFrame(rows, CHANGES).write.parquet(raw)
-    incremental.update_orders(spark, house, incremental.IncrementalSettings(order_buckets=4, customer_buckets=4))
+    incremental.update_orders(spark, house)
     got = {r["rule_name"]: (r["failed_rows"], r["passed_rows"]) for r in incremental.rule_metrics(spark, house).collect()}
     assert got == {"valid_order_id": (1, 2), "valid_order_total": (1, 2), "valid_cdc_operation": (1, 2)}
     assert incremental.read_derived(spark, house, incremental.ORDERS_QUARANTINE).count() == 2
