@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 # A local date-time as landed: date, 'T' or one space, time, and an
 # optional fraction of up to six digits. Anything else is not a time.
-LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # A whole number, optionally signed, with nothing around it.
-WHOLE_NUMBER_PATTERN = r"^[+-]?\d+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?\d+\z"
 
 
 def parse_local_timestamp(text: Column) -> Column:
@@ -80,7 +80,7 @@ def glob_to_regex(glob: str) -> str:
         else:
             out.append(re.escape(ch))
         i += 1
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"(?![\s\S])"  # the very end, for Java and Python alike
 
 
 def name_matches(path: Column, glob: str) -> Column:

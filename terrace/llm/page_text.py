@@ -170,7 +170,7 @@ def main_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2)
     counts = parsed.select("host", F.explode("parts").alias("part")).groupBy("host", "part").agg(F.count("*").alias("n"))
     recurring = counts.where(F.col("n") >= least_pages).join(sizes, "host").where(F.col("n") >= least_share * F.col("pages"))
     # Each is on a fifth of the host's pages, so there are at most five times the subtrees of an average page.
-    templates = recurring.groupBy("host").agg(F.collect_list("part").alias("template"))
+    templates = stored(recurring.groupBy("host").agg(F.collect_list("part").alias("template")), "page-templates")  # its size tells Spark how to join
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b.within, "template"), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b.text), "\n\n")
     return parsed.join(templates, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -26,13 +26,13 @@ from terrace.llm.tables import read, tokenizer_file
 
 _MARK = "▁"  # stands for a space
 _WORD = re.compile(f"{_MARK}*[^{_MARK}\n]+|{_MARK}+|\n")
-_TEXTS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 500
 
 
 class PieceTrie:
     """Encoder and decoder of one SentencePiece merge model with byte fallback."""
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 300_000):
         from sentencepiece import SentencePieceProcessor
 
         self._model = SentencePieceProcessor(model_file=path)
@@ -54,7 +54,7 @@ class PieceTrie:
         self._encoded: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._limit = limit
-        self._follows = lru_cache(maxsize=1 << 20)(self._follows)
+        self._follows = lru_cache(maxsize=1 << 18)(self._follows)
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals, until none is in the vocabulary."""
@@ -142,7 +142,7 @@ def decoded(ids: Column, model: str) -> Column:
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([None if x is None else _trie(model).decode(x) for x in lists.to_pylist()], pa.string())
+            yield pa.array([_trie(model).decode(x.as_py()) if x.is_valid else None for x in lists], pa.string())
 
     return F.arrow_udf(texts, "string")(ids)
 

@@ -8,8 +8,6 @@ column renamed ``_<name>``; the payload is decoded and flattened after it.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +42,7 @@ class MessageSpecError(ValueError):
 
 
 def select_topics(messages: DataFrame, topic: str | None = None, pattern: str | None = None) -> DataFrame:
-    """Messages of one named topic, or of every topic whose whole name matches ``pattern``.
+    """Messages of one named topic, or of every topic whose whole name matches ``pattern``, a Java expression.
 
     The topic wins when both are given; one of them is required.
     """
@@ -52,8 +50,7 @@ def select_topics(messages: DataFrame, topic: str | None = None, pattern: str |
         return messages.filter(F.col("topic") == F.lit(topic))
     if not pattern:
         raise MessageSpecError("a message source needs a topic or a topic pattern")
-    re.compile(pattern)
-    return messages.filter(F.col("topic").rlike(f"^(?:{pattern})$"))
+    return messages.filter(F.col("topic").rlike(rf"\A(?:{pattern})\z"))
 
 
 def prefixed_envelope(messages: DataFrame, value_as_text: bool = False) -> list[Column]:

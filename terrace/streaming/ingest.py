@@ -26,6 +26,7 @@ from terrace.sources import files, schemas
 from terrace.sources import messages as msg
 from terrace.sources.tables import stream_parquet
 from terrace.streaming.sinks import (
+    VALUE_FOLDER,
     Lakehouse,
     Sink,
     SpecError,
@@ -357,14 +358,15 @@ def read_raw(spark: SparkSession, house: Lakehouse, name: str) -> DataFrame:
         if saved is None:
             raise
         table = spark.read.parquet(path)
+    named = [c for c in table.columns if c.startswith(VALUE_FOLDER)]
     if saved is None:
-        return table
+        return table.drop(*named)
     wanted = {f.name: f.dataType for f in saved.fields}
     fields = []
     for f in table.schema.fields:
         fields.append(T.StructField(f.name, wanted.get(f.name, f.dataType), True))
     names = {f.name for f in fields}
-    partition_cols = [f for f in fields if f.name.startswith("_ingested_year")]
+    partition_cols = [f for f in fields if f.name.startswith(("_ingested_year", VALUE_FOLDER))]
     body = [f for f in fields if f not in partition_cols]
     body += [T.StructField(f.name, f.dataType, True) for f in saved.fields if f.name not in names]
-    return spark.read.schema(T.StructType(body + partition_cols)).parquet(path)
+    return spark.read.schema(T.StructType(body + partition_cols)).parquet(path).drop(*named)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+#: Prefix of the columns that only name folders of a table partitioned by value.
+VALUE_FOLDER = "_folder_"
 TRIGGER_TYPES = ("availableNow", "once", "processingTime", "continuous", "realTime")
 
 
@@ -80,7 +82,9 @@ class Partitioning:
 
     def apply(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
         if self.type == "column":
-            return df, [self.column]
+            # A folder name cannot tell empty text from NULL, so folders go by a marked copy.
+            copy = VALUE_FOLDER + self.column
+            return df.withColumn(copy, F.concat(F.lit("_"), F.col(self.column).cast("string"))), [copy]
         if self.type == "year":
             return df.withColumn("_ingested_year", F.year("_ingested_at")), ["_ingested_year"]
         return (
@@ -182,7 +186,8 @@ def read_table(spark: SparkSession, house: Lakehouse, name: str, schema: T.Struc
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(house.table_path(name))
+    table = reader.parquet(house.table_path(name))
+    return table.drop(*[c for c in table.columns if c.startswith(VALUE_FOLDER)])
 
 
 def register_view(spark: SparkSession, house: Lakehouse, name: str, kind: str, query: str | None = None) -> None:

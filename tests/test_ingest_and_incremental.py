@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from terrace.plans import events, marts, orders
 from terrace.sources import files, schemas
-from terrace.streaming import incremental
+from terrace.streaming import incremental, keyed
 from terrace.streaming.ingest import FileSource, Flow, MessageSource, ingest, read_raw, validate_flows
 from terrace.streaming.sinks import Lakehouse, Partitioning, Sink, SpecError, Trigger
 
@@ -232,3 +232,39 @@ def test_full_mart_refresh_is_listed_by_the_audit(spark, sf001, tmp_path):
     written = spark.read.parquet(house.table_path("current_stock"))
     fresh = marts.current_stock(spark, sf001)
     assert written.exceptAll(fresh).count() == 0 and fresh.exceptAll(written).count() == 0
+
+
+def test_a_replayed_batch_still_names_the_old_customer(spark, tmp_path):
+    house = house_at(tmp_path)
+    waves = [[raw_change("O1", "CA", "I", 1)], [raw_change("O1", "CB", "U", 2)]]
+    for batch_id in (0, 1, 1):
+        incremental.apply_order_changes(spark, house, orders.clean_changes(spark.createDataFrame(waves[batch_id], CHANGES)), batch_id)
+        if batch_id == 0:
+            incremental.refresh_customer_360(spark, house)
+    incremental.refresh_customer_360(spark, house)
+    mart = {r["customer_id"]: r["total_orders"] for r in incremental.read_derived(spark, house, incremental.CUSTOMER_360).collect()}
+    assert mart == {"CB": 1}
+
+
+def test_a_table_updated_by_key_keeps_other_keys_over_many_batches(spark, tmp_path):
+    path, expected = str(tmp_path / "keyed"), {}
+    for batch_id in range(18):
+        key = None if batch_id == 3 else f"k{batch_id % 5}"
+        rows = [] if batch_id == 16 else [(key, batch_id)]
+        keyed.replace(spark, path, "k", spark.createDataFrame([(key,)], "k string"), spark.createDataFrame(rows, "k string, v int"), batch_id)
+        expected.pop(key, None)
+        expected |= dict(rows)
+        if batch_id in (4, 15, 17):
+            assert {r.k: r.v for r in keyed.current(spark, path, "k").collect()} == expected
+            assert {r.k: r.v for r in spark.sql(keyed.current_sql(path, "k")).collect()} == expected
+
+
+def test_partitions_tell_empty_text_from_null(spark, tmp_path):
+    house = house_at(tmp_path)
+    lines = ['{"event_id":"1","channel":""}', '{"event_id":"2"}', '{"event_id":"3","channel":"web"}']
+    write_lines(os.path.join(house.landing, "ev"), "a.json", lines)
+    source = FileSource("json", "ev/*.json", schema="event_id string, channel string")
+    ingest(spark, house, [Flow(source, Sink("raw", partition=Partitioning("column", "channel")))])
+    raw = read_raw(spark, house, "raw")
+    assert {r["event_id"]: r["channel"] for r in raw.collect()} == {"1": "", "2": None, "3": "web"}
+    assert sum(name.startswith("_folder_channel=") for name in os.listdir(house.table_path("raw"))) == 3

@@ -289,3 +289,10 @@ def test_snapshots_applied_one_at_a_time_equal_full_history(spark, odd):
         history = history.checkpoint()
     full = catalog.product_history_of(exports)
     assert history.exceptAll(full).count() == 0 and full.exceptAll(history).count() == 0
+
+
+def test_times_and_topics_match_to_the_very_end(spark):
+    rows = spark.createDataFrame([("2026-01-05T00:00:00\n",), ("2026-01-05T00:00:00",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_local_timestamp(F.col("t"))).collect()] == [True, False]
+    topics = spark.createDataFrame([("orders",), ("orders\n",), ("orders1",)], "topic string")
+    assert [r.topic for r in msg.select_topics(topics, pattern=r"\p{Alpha}+").collect()] == ["orders"]
