@@ -39,6 +39,23 @@ def _tie_rank(is_delete: Column | str, payload: Sequence[str]) -> Column:
     return F.struct(F.coalesce(is_delete, F.lit(False)).alias("_is_delete"), *[F.col(c) for c in payload])
 
 
+def distinct_changes(
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence_by: str,
+    is_delete: Column | str,
+    payload: Sequence[str],
+    *more: Column,
+) -> DataFrame:
+    """The one change that counts per (key, sequence), deletes included.
+
+    Columns: keys, sequence, ``_rank`` (a struct of ``_is_delete`` and the
+    payload) and any ``more`` aggregates. Merges map-side.
+    """
+    chosen = F.max(_tie_rank(is_delete, payload)).alias("_rank")
+    return changes.groupBy(*keys, sequence_by).agg(chosen, *more)
+
+
 def fold_changes(
     changes: DataFrame,
     keys: Sequence[str],
@@ -62,10 +79,8 @@ def fold_changes(
     next one bounds each version.
     """
     keys = list(keys)
-    aggs = [F.max(_tie_rank(is_delete, payload)).alias("_rank")]
-    if arrival:
-        aggs.append(F.min(arrival).alias("_arrival"))
-    winners = changes.groupBy(*keys, sequence_by).agg(*aggs)
+    arrivals = [F.min(arrival).alias("_arrival")] if arrival else []
+    winners = distinct_changes(changes, keys, sequence_by, is_delete, payload, *arrivals)
     in_sequence = Window.partitionBy(*keys).orderBy(F.col(sequence_by).asc())
     bounded = winners.withColumn(END, F.lead(sequence_by).over(in_sequence))
     if arrival:

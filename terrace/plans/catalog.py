@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators import quality, scd
-from terrace.session import job_session
+from terrace.session import job_session, new_workspace
 from terrace.sources.tables import (
     PRODUCT_EXPORTS,
     SENSOR_READINGS,
@@ -104,6 +104,27 @@ def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_history_of(read_table(job_session(spark), base_dir, PRODUCT_EXPORTS))
 
 
+def apply_exports(spark: SparkSession, exports: DataFrame, folder: str) -> DataFrame:
+    """Apply catalog exports to the history table in ``folder``, one at a time in date order.
+
+    The table after each export lies in a folder named for its date, so
+    applying an export again replaces what it wrote and changes nothing.
+    """
+    history = product_history_of(exports.limit(0))
+    for (day,) in exports.select("export_date").distinct().orderBy("export_date").collect():  # one per export
+        path = f"{folder}/applied_until={day}"
+        listed = exports.where(F.col("export_date") == day)
+        scd.apply_snapshot(history, listed, ["product_id"], PRODUCT_ATTRIBUTES, day).write.mode("overwrite").parquet(path)
+        history = spark.read.schema(history.schema).parquet(path)
+    return history
+
+
+def product_history_by_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product history kept as a table and brought forward export by export."""
+    exports = read_table(job_session(spark), base_dir, PRODUCT_EXPORTS)
+    return apply_exports(spark, exports, f"{new_workspace(spark, 'products')}/products_curated")
+
+
 def current_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products listed in the latest export, with that listing's attributes."""
     return scd.current_versions(product_history(spark, base_dir))

@@ -381,6 +381,75 @@ FROM conditions WHERE avg_temperature_c IS NOT NULL AND forecast_temp_c IS NOT N
 GROUP BY field_id
 """
 
+SESSION_FUNNEL_SQL = f"""
+WITH {_EVENTS_TYPED},
+s1 AS (SELECT session_id, min(event_ts) AS reached_at FROM curated_events WHERE event_type = 'session_start' GROUP BY 1),
+s2 AS (SELECT session_id, min(event_ts) AS reached_at FROM curated_events e JOIN s1 USING (session_id) WHERE event_type = 'view_product' AND event_ts >= reached_at GROUP BY 1),
+s3 AS (SELECT session_id, min(event_ts) AS reached_at FROM curated_events e JOIN s2 USING (session_id) WHERE event_type = 'add_to_cart' AND event_ts >= reached_at GROUP BY 1),
+s4 AS (SELECT session_id, min(event_ts) AS reached_at FROM curated_events e JOIN s3 USING (session_id) WHERE event_type = 'checkout' AND event_ts >= reached_at GROUP BY 1),
+s5 AS (SELECT session_id, min(event_ts) AS reached_at FROM curated_events e JOIN s4 USING (session_id) WHERE event_type = 'purchase' AND event_ts >= reached_at GROUP BY 1),
+reached AS (
+  SELECT 1 AS step, session_id FROM s1 UNION ALL SELECT 2, session_id FROM s2 UNION ALL SELECT 3, session_id FROM s3
+  UNION ALL SELECT 4, session_id FROM s4 UNION ALL SELECT 5, session_id FROM s5),
+steps(step, event_type) AS (VALUES (1, 'session_start'), (2, 'view_product'), (3, 'add_to_cart'), (4, 'checkout'), (5, 'purchase'))
+SELECT day, step, event_type, (SELECT count(*) FROM reached r JOIN s1 USING (session_id) WHERE r.step = steps.step AND CAST(s1.reached_at AS DATE) = day) AS sessions
+FROM (SELECT DISTINCT CAST(reached_at AS DATE) AS day FROM s1), steps
+"""
+
+LAST_TOUCH_SQL = f"""
+WITH {_EVENTS_TYPED}, {_ORDER_HISTORY},
+placed AS (SELECT * FROM history QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY __START_AT) = 1),
+touches AS (
+  SELECT p.order_id, p.customer_id, p.op_ts AS ordered_at, p.order_total_eur, e.event_id AS touch_event_id, e.event_ts AS touch_ts,
+         e.session_id, e.event_type, e.channel,
+         row_number() OVER (PARTITION BY p.order_id ORDER BY e.event_ts DESC NULLS LAST, e.event_id DESC NULLS LAST, e.session_id DESC NULLS LAST,
+                            e.event_type DESC NULLS LAST, e.product_id DESC NULLS LAST, e.channel DESC NULLS LAST) AS rn
+  FROM placed p LEFT JOIN curated_events e ON e.customer_id = p.customer_id AND e.event_ts <= p.op_ts)
+SELECT * EXCLUDE (rn) FROM touches WHERE rn = 1
+"""
+
+ORDER_FUNNEL_SQL = f"""
+WITH {_ORDER_HISTORY},
+days AS (SELECT CAST(unnest(generate_series(min(CAST(op_ts AS DATE)), max(CAST(op_ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM kept_changes),
+states AS (
+  SELECT d.day, c.order_id, c.sales_channel, c.order_status, c.op_type FROM days d JOIN kept_changes c ON CAST(c.op_ts AS DATE) <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, c.order_id ORDER BY c.sequence_num DESC) = 1),
+live AS (SELECT * FROM states WHERE op_type <> 'D'),
+moves AS (
+  SELECT day, sales_channel, order_status, 1 AS there, 0 AS went,
+         CAST(NOT EXISTS (SELECT 1 FROM live y WHERE y.day = x.day - 1 AND y.order_id = x.order_id AND y.sales_channel = x.sales_channel AND y.order_status = x.order_status) AS INT) AS came
+  FROM live x
+  UNION ALL
+  SELECT day + 1, sales_channel, order_status, 0, 1, 0 FROM live x
+  WHERE day < (SELECT max(day) FROM days)
+    AND NOT EXISTS (SELECT 1 FROM live y WHERE y.day = x.day + 1 AND y.order_id = x.order_id AND y.sales_channel = x.sales_channel AND y.order_status = x.order_status))
+SELECT day, sales_channel, order_status, sum(there) AS orders_in_status, sum(came) AS orders_entered, sum(went) AS orders_left
+FROM moves GROUP BY ALL
+"""
+
+DEVICE_HEALTH_SQL = """
+WITH readings AS (
+  SELECT *, CAST(received_at AS DATE) AS day, epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY device_id ORDER BY received_at)) AS gap
+  FROM (SELECT DISTINCT ON (reading_id) * FROM sensor_readings)),
+daily AS (
+  SELECT device_id, day, count(*) AS readings,
+         avg(CAST(event_ts IS NULL AS INT)) AS failed_reading_time,
+         avg(CAST(NOT coalesce(temperature_c BETWEEN -40 AND 60, false) AS INT)) AS failed_temperature,
+         avg(CAST(NOT coalesce(humidity_pct BETWEEN 0 AND 100, false) AS INT)) AS failed_humidity,
+         avg(CAST(NOT coalesce(soil_ph BETWEEN 3 AND 10, false) AS INT)) AS failed_soil_ph,
+         min(battery_pct) AS lowest_battery_pct, max(gap) / 1e6 AS longest_gap_seconds
+  FROM readings GROUP BY ALL),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM readings),
+silent AS (
+  SELECT device_id, day FROM sensor_devices, days
+  WHERE (installed_on IS NULL OR day >= installed_on) AND (retired_on IS NULL OR day < retired_on)
+    AND NOT EXISTS (SELECT 1 FROM daily x WHERE x.device_id = sensor_devices.device_id AND x.day = days.day)),
+rows AS (SELECT * FROM daily UNION ALL BY NAME SELECT device_id, day, 0 AS readings FROM silent)
+SELECT r.device_id, r.day, d.model, d.installed_on, r.readings, r.failed_reading_time, r.failed_temperature, r.failed_humidity,
+       r.failed_soil_ph, r.lowest_battery_pct, r.longest_gap_seconds
+FROM rows r LEFT JOIN sensor_devices d USING (device_id)
+"""
+
 OFFSET_GAPS_SQL = """
 SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
        max("offset") AS last_offset,
@@ -402,6 +471,11 @@ def reference_sql() -> dict[str, str]:
         "orders_scd1_upsert": ORDERS_UPSERT_SQL,
         "orders_as_of_sequence": ORDERS_AS_OF_SQL,
         "late_order_changes": LATE_ORDER_CHANGES_SQL,
+        "session_purchase_funnel": SESSION_FUNNEL_SQL,
+        "order_last_touch": LAST_TOUCH_SQL,
+        "order_status_funnel": ORDER_FUNNEL_SQL,
+        "sensor_device_health": DEVICE_HEALTH_SQL,
+        "products_scd2_incremental": PRODUCT_HISTORY_SQL,
         "data_quality_rule_counts": RULE_COUNTS_SQL,
         "quarantine_by_rule_and_file": FAILURES_BY_FILE_SQL,
         "customer_360": CUSTOMER_360_SQL,

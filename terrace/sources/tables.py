@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 APP_EVENTS = "app_events"
 ORDER_CHANGES = "order_changes"
 SENSOR_READINGS = "sensor_readings"
+SENSOR_DEVICES = "sensor_devices"
 WEATHER_FORECASTS = "weather_forecasts"
 STOCK_SNAPSHOTS = "stock_snapshots"
 PRODUCT_EXPORTS = "product_exports"

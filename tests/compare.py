@@ -13,6 +13,7 @@ TABLES = [
     "app_events",
     "order_changes",
     "sensor_readings",
+    "sensor_devices",
     "weather_forecasts",
     "stock_snapshots",
     "product_exports",

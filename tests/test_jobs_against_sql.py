@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from terrace.plans import catalog, events, marts, messages, orders, quality_reports
+from terrace.plans import catalog, events, journeys, marts, messages, orders, quality_reports
 from terrace.plans.reference_sql import reference_sql
 from tests.compare import assert_same_bag, duckdb_rows
 
@@ -19,6 +19,11 @@ JOBS = {
     "orders_scd1_upsert": orders.orders_upsert,
     "orders_as_of_sequence": orders.orders_as_of,
     "late_order_changes": orders.late_changes,
+    "session_purchase_funnel": journeys.session_purchase_funnel,
+    "order_last_touch": journeys.order_last_touch,
+    "order_status_funnel": journeys.order_status_funnel,
+    "sensor_device_health": journeys.sensor_device_health,
+    "products_scd2_incremental": catalog.product_history_by_export,
     "data_quality_rule_counts": quality_reports.rule_counts,
     "quarantine_by_rule_and_file": quality_reports.failures_by_file,
     "customer_360": marts.customer_360,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from terrace.functions import avro
 from terrace.functions.parsing import glob_to_regex, parse_decimal_text, parse_local_timestamp
 from terrace.operators import quality, scd
-from terrace.plans import catalog, orders
+from terrace.plans import catalog, journeys, orders
 from terrace.sources import messages as msg
 
 CHANGE_SCHEMA = (
@@ -296,3 +296,13 @@ def test_times_and_topics_match_to_the_very_end(spark):
     assert [r[0] is None for r in rows.select(parse_local_timestamp(F.col("t"))).collect()] == [True, False]
     topics = spark.createDataFrame([("orders",), ("orders\n",), ("orders1",)], "topic string")
     assert [r.topic for r in msg.select_topics(topics, pattern=r"\p{Alpha}+").collect()] == ["orders"]
+
+
+def test_segments_are_tight_groups(spark):
+    chance = random.Random(3)
+    centres = [(1, 10, 2), (2, 900, 4), (30, 40, 300), (200, 9_000, 20), (5, 90_000, 4_000)]
+    rows = [(f"C{i}", *(max(0, round(x * chance.uniform(0.9, 1.1))) for x in centres[i % 5])) for i in range(100)] + [(None, 1, 1, 1)]
+    mart = spark.createDataFrame(rows, "customer_id string, total_orders long, total_spent_eur long, total_events long")
+    found = {r.customer_id: r.segment for r in journeys.segment_customers(mart).collect()}
+    assert found == {f"C{i}": [1, 3, 2, 4, 5][i % 5] for i in range(100)}
+    assert {r.segment for r in journeys.segment_customers(mart.where("customer_id = 'C1'")).collect()} == {1}
