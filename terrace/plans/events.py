@@ -92,16 +92,17 @@ def duplicate_events(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def daily_active_customers(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def daily_active_customers(events: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Per event date and channel: exact event count, approximate distinct customers.
 
-    HyperLogLog++ sketches merge map-side, so a hot customer or channel adds
-    no skew; a 1% relative standard deviation keeps every estimate well
-    within 5% of the exact count.
+    The sketches merge map-side, so a hot customer or channel adds no skew.
+    They list small groups outright, which makes those exact up to rounding;
+    the relative standard error of large ones is under 1%.
     """
+    customers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log2_registers))
     return events.groupBy(F.to_date("event_ts").alias("event_date"), "channel").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("approx_customers"),
+        customers.cast("double").alias("approx_customers"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from terrace.plans import catalog, events, journeys, marts, messages, orders, quality_reports
-from terrace.plans.reference_sql import reference_sql
+from terrace.plans.reference_sql import DAILY_ACTIVE_CUSTOMERS_EXACT_SQL, reference_sql
 from tests.compare import assert_same_bag, duckdb_rows
 
 JOBS = {
@@ -53,3 +53,14 @@ def test_job_matches_reference_sql(spark, request, folder, name):
     base_dir = request.getfixturevalue(folder)
     result = JOBS[name](spark, base_dir)
     assert_same_bag(result, duckdb_rows(base_dir, reference_sql()[name]))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf01"])
+def test_approximate_customers_are_near_the_exact_counts(spark, request, folder):
+    base_dir = request.getfixturevalue(folder)
+    found = {(r.event_date, r.channel): (r.events, r.approx_customers) for r in events.daily_active_customers_job(spark, base_dir).collect()}
+    _, rows = duckdb_rows(base_dir, DAILY_ACTIVE_CUSTOMERS_EXACT_SQL)
+    assert len(found) == len(rows)
+    for day, channel, n, customers in rows:
+        assert found[day, channel][0] == n
+        assert abs(found[day, channel][1] - customers) <= (0 if customers < 100 else 0.03 * customers)
