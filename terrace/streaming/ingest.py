@@ -174,8 +174,12 @@ def _csv_header_schema(spark: SparkSession, paths: list[str], options: dict) ->
     """
     sep = options.get("sep", options.get("delimiter", ","))
     headers = (
-        spark.read.text(paths, wholetext=True)
-        .select(F.substring_index("value", "\n", 1).alias("header"))
+        spark.read.text(paths)
+        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begin"))
+        .where("begin = 0")
+        .groupBy("file")
+        .agg(F.first("value").alias("header"))
+        .select("header")
         .distinct()
         .collect()
     )

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from terrace.plans import events, marts, orders
 from terrace.sources import files, schemas
 from terrace.streaming import incremental, keyed
-from terrace.streaming.ingest import FileSource, Flow, MessageSource, ingest, read_raw, validate_flows
+from terrace.streaming.ingest import FileSource, Flow, MessageSource, ingest, read_raw, table_schema, validate_flows
 from terrace.streaming.sinks import Lakehouse, Partitioning, Sink, SpecError, Trigger
 
 DDL = "event_id string, event_ts string"
@@ -268,3 +268,15 @@ def test_partitions_tell_empty_text_from_null(spark, tmp_path):
     raw = read_raw(spark, house, "raw")
     assert {r["event_id"]: r["channel"] for r in raw.collect()} == {"1": "", "2": None, "3": "web"}
     assert sum(name.startswith("_folder_channel=") for name in os.listdir(house.table_path("raw"))) == 3
+
+
+def test_csv_columns_come_from_header_lines(spark, tmp_path):
+    house = house_at(tmp_path)
+    folder = os.path.join(house.landing, "stock")
+    write_lines(folder, "a.csv", ["id,quantity"] + [f"{i},{i}" for i in range(500)])
+    write_lines(folder, "b.csv", ["id,quantity,unit", "9,9,kg"])
+    source = FileSource("csv", "stock/*.csv", schema_location=True, schema_hints="quantity int")
+    ingest(spark, house, [Flow(source, Sink("stock"))])
+    saved = table_schema(spark, house, "stock")
+    assert [(f.name, f.dataType.simpleString()) for f in saved.fields] == [("id", "string"), ("quantity", "int"), ("unit", "string")]
+    assert read_raw(spark, house, "stock").count() == 501
