@@ -107,23 +107,15 @@ def with_string_record(df: DataFrame, schema_json: str, columns: dict[str, Colum
     """Add column ``alias``: the bare Avro encoding (no header, no framing) of a record of strings.
 
     Each field is written as the zigzag varint of its UTF-8 byte length,
-    then the bytes. The UTF-8 bytes and lengths are computed once in a
-    projection before the record is assembled.
+    then the bytes, by one expression over the array of all fields.
     """
     fields = parse_record_schema(schema_json)
     for name, ftype, nullable in fields:
         if ftype != "string" or nullable:
             raise AvroSchemaError(f"field {name}: the encoder writes non-null strings only")
-    utf8 = [F.encode(columns[name], "UTF-8").alias(f"_avro_u{i}") for i, (name, _, _) in enumerate(fields)]
-    staged = df.select("*", *utf8)
-    staged = staged.select(
-        "*", *[(F.octet_length(f"_avro_u{i}").cast("long") * 2).alias(f"_avro_z{i}") for i in range(len(fields))]
-    )
-    record = F.concat(
-        *[F.concat(_varint_bytes(F.col(f"_avro_z{i}")), F.col(f"_avro_u{i}")) for i in range(len(fields))]
-    )
-    helpers = [f"_avro_{kind}{i}" for kind in ("u", "z") for i in range(len(fields))]
-    return staged.withColumn(alias, record).drop(*helpers)
+    utf8 = F.array(*[F.encode(columns[name], "UTF-8") for name, _, _ in fields])
+    written = F.transform(utf8, lambda text: F.concat(_varint_bytes(F.octet_length(text).cast("long") * 2), text))
+    return df.withColumn(alias, F.aggregate(written, F.lit(bytearray()), lambda record, field: F.concat(record, field)))
 
 
 # ---------------------------------------------------------------- decoding
