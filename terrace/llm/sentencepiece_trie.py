@@ -124,6 +124,11 @@ def _trie(path: str) -> PieceTrie:
     return PieceTrie(path)
 
 
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4"))
+
+
 def encoded(text: Column, model: str) -> Column:
     """The piece ids of each whole text; null and empty texts have none."""
 
@@ -131,8 +136,7 @@ def encoded(text: Column, model: str) -> Column:
         for texts in batches:
             rows = [text or "" for text in texts.to_pylist()]
             found = [x for at in range(0, len(rows), _TEXTS_AT_ONCE) for x in _trie(model).encode(rows[at : at + _TEXTS_AT_ONCE])]
-            offsets = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
+            yield _lists(found)
 
     return F.arrow_udf(ids, "array<int>")(text)
 
@@ -158,6 +162,19 @@ def document_pieces(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
     A text's own U+2581 characters decode to spaces, as they stand for them.
     """
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    docs = with_piece_ids(read(spark, base_dir, "documents").select("doc_id", "text"), model)
-    same = decoded(F.col("ids"), model) == F.replace(F.coalesce("text", F.lit("")), F.lit(_MARK), F.lit(" "))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), same.alias("round_trip"), "ids")
+
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        trie = _trie(model)
+        for batch in batches:
+            rows = [text or "" for text in batch.to_pylist()]
+            parts, same = [], []
+            for at in range(0, len(rows), _TEXTS_AT_ONCE):
+                some = rows[at : at + _TEXTS_AT_ONCE]
+                parts += trie.encode(some)
+                for text, ids in zip(some, parts[at:], strict=True):
+                    same.append(trie.decode(np.frombuffer(ids, "<i4").tolist()) == text.replace(_MARK, " "))
+            yield pa.StructArray.from_arrays([_lists(parts), pa.array(same, pa.bool_())], ["ids", "round_trip"])
+
+    both = F.arrow_udf(coded, "struct<ids: array<int>, round_trip: boolean>")(F.col("text"))  # one pass for both ways
+    docs = read(spark, base_dir, "documents").select("doc_id", both.alias("coded"))
+    return docs.select("doc_id", F.size("coded.ids").cast("long").alias("n_pieces"), "coded.round_trip", "coded.ids")
