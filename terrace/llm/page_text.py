@@ -11,7 +11,7 @@ they may differ on every page.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -77,7 +77,7 @@ class PageBlocks(HTMLParser):
         element = self._open.pop()
         if element.tag not in _INLINE:
             self._flush()
-            element.digest = xxh64_intdigest("\0".join(element.parts)) - (1 << 63)
+            element.digest = _digest(element.parts)
             self._here = element.parent
             self._here.parts.append(str(element.digest))
             self._here.size += element.size
@@ -125,8 +125,12 @@ class PageBlocks(HTMLParser):
         self._text.append(data)
 
 
-def page_blocks(html: str | None) -> tuple[list[dict], list[int]]:
-    """The main blocks, each with the subtrees it lies in, and the page's container subtrees.
+def _digest(parts: Iterable[str]) -> int:
+    return xxh64_intdigest("\0".join(parts)) - (1 << 63)
+
+
+def page_blocks(html: str | None) -> tuple[list[dict], list[int], int]:
+    """The main blocks, each with the subtrees it lies in, the page's container subtrees, and a digest of both.
 
     A page with an article or main element has its text there. An element
     with half of a page's text or more is content, never a template.
@@ -144,36 +148,37 @@ def page_blocks(html: str | None) -> tuple[list[dict], list[int]]:
                     within.append(outer.digest)
                 outer = outer.parent
             blocks.append({"text": text, "within": within})
-    return blocks, sorted(parts)
+    return blocks, sorted(parts), _digest([*map(str, sorted(parts)), *(block["text"] for block in blocks)])
 
 
-def main_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2) -> DataFrame:
+def main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     """Main text of each page: page_id, url, text, n_chars.
 
     A subtree is part of a host's template if it is on at least
-    ``least_pages`` of the host's pages and on ``least_share`` of them.
-    Null html has no text; pages without a readable host form one group.
+    ``least_pages`` different pages of the host, however many pages the
+    host has; copies of a page count once. Null html has no text; pages
+    without a readable host form one group.
     """
-    kind = "struct<blocks: array<struct<text: string, within: array<long>>>, parts: array<long>>"
+    kind = "struct<blocks: array<struct<text: string, within: array<long>>>, parts: array<long>, digest: long>"
     block = pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))])
 
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for htmls in batches:
-            found = [dict(zip(("blocks", "parts"), page_blocks(html), strict=True)) for html in htmls.to_pylist()]
-            yield pa.array(found, pa.struct([("blocks", pa.list_(block)), ("parts", pa.list_(pa.int64()))]))
+            found = [dict(zip(("blocks", "parts", "digest"), page_blocks(html), strict=True)) for html in htmls.to_pylist()]
+            yield pa.array(found, pa.struct([("blocks", pa.list_(block)), ("parts", pa.list_(pa.int64())), ("digest", pa.int64())]))
 
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     parsed = pages.select("page_id", "url", host.alias("host"), F.arrow_udf(parse, kind)(F.col("html")).alias("page"))
     parsed = stored(parsed.select("page_id", "url", "host", "page.*"), "page-blocks")
 
-    sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = parsed.select("host", F.explode("parts").alias("part")).groupBy("host", "part").agg(F.count("*").alias("n"))
-    recurring = counts.where(F.col("n") >= least_pages).join(sizes, "host").where(F.col("n") >= least_share * F.col("pages"))
-    # Each is on a fifth of the host's pages, so there are at most five times the subtrees of an average page.
-    templates = stored(recurring.groupBy("host").agg(F.collect_list("part").alias("template")), "page-templates")  # its size tells Spark how to join
+    parts = parsed.select("host", "digest", "parts").distinct().select("host", "digest", F.explode("parts").alias("part"))
+    counts = parts.groupBy("host", "part").agg(F.count("*").alias("n"))
+    recurring = stored(counts.where(F.col("n") >= least_pages).select("host", "part"), "page-templates")  # its size tells Spark how to join
+    found = parts.join(recurring, ["host", "part"]).groupBy("host", "digest").agg(F.collect_list("part").alias("template"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b.within, "template"), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b.text), "\n\n")
-    return parsed.join(templates, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    joined = parsed.join(stored(found, "page-template-parts"), ["host", "digest"], "left")
+    return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,6 +38,16 @@ def test_what_a_host_repeats_is_deleted(spark):
     assert main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_a_box_on_a_few_pages_of_a_large_host_is_deleted(spark):
+    box = "<div><span>Read our</span> paper</div>"
+    story = "story {} is long enough to outweigh it"
+    rows = [(i, f"http://a.example/{i}", f"<div>{box * (i < 12)}<p>{story.format(i)}</p></div>", None) for i in range(200)]
+    rows += [(1000 + i, f"http://a.example/copy/{i}", f"<div><div>printed</div><p>{story.format('x')}</p></div>", None) for i in range(20)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert [found[i] for i in range(200)] == [story.format(i) for i in range(200)]
+    assert found[1003] == f"printed\n\n{story.format('x')}"
+
+
 def test_runs_merge_in_order():
     chance = random.Random(1)
     for k in range(12):
