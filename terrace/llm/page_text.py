@@ -1,11 +1,12 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-A page is parsed once into text blocks. Each container element around a
-block is known by a hash of its whole subtree. Subtrees are counted per
-host; one that recurs on many pages of a host belongs to the site's
-template, and blocks inside it are deleted. Menus, footers, sidebars,
-forms, adverts, notices and reader comments also go by their markup, since
-they may differ on every page.
+A page is parsed once into text blocks, such as paragraphs, list items and
+table cells. Blocks are counted per host; one that recurs on many pages of
+a host belongs to the site's template and is deleted. This covers whole
+boxes too, as every block of a recurring box recurs. Only headings may
+recur in their own right; they go with the element that they head. Menus,
+footers, sidebars, forms, adverts, notices and reader comments also go by
+their markup, since they may differ on every page.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from terrace.llm.tables import read, stored
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTENT = frozenset(["article", "main"])
-_LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre blockquote figcaption html head body".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _DROPPED = frozenset("script style title noscript template nav aside footer form button select textarea dialog menu iframe object svg canvas audio video".split())
 _NOISE = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
@@ -56,7 +57,6 @@ class PageBlocks(HTMLParser):
         self._root = self._here
         self._open: list[_Element] = []
         self._text: list[str] = []
-        self.elements: list[_Element] = []
         self.blocks: list[tuple[str, _Element]] = []
         self.feed(html)
         self.close()
@@ -81,12 +81,11 @@ class PageBlocks(HTMLParser):
             self._here = element.parent
             self._here.parts.append(str(element.digest))
             self._here.size += element.size
-            self.elements.append(element)
 
     def _is_noise(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in _DROPPED or (tag == "header" and not self._here.in_content):
             return True
-        if tag in _LEAVES and tag in ("html", "body") or tag == "main":
+        if tag in ("html", "body", "main"):
             return False
         names = {word for key, value in attributes if key in ("class", "id", "role") and value for word in re.findall("[a-z]+", value.lower())}
         return bool(names & (_COMMENTS if tag == "article" else _NOISE))
@@ -129,54 +128,59 @@ def _digest(parts: Iterable[str]) -> int:
     return xxh64_intdigest("\0".join(parts)) - (1 << 63)
 
 
-def page_blocks(html: str | None) -> tuple[list[dict], list[int], int]:
-    """The main blocks, each with the subtrees it lies in, the page's container subtrees, and a digest of both.
+def _part(text: str, element: _Element) -> int | None:
+    """What must recur for a block to be deleted: its text, or for a heading the nearest element that holds more than it."""
+    heading, outer = None, element
+    while outer is not None:
+        if outer.tag in _HEADINGS:
+            heading = outer
+        outer = outer.parent
+    if heading is None:
+        return _digest([text])
+    outer = heading.parent
+    while outer.parent is not None and outer.size == heading.size:
+        outer = outer.parent
+    return outer.digest if outer.parent is not None else None
 
-    A page with an article or main element has its text there. An element
-    with half of a page's text or more is content, never a template.
+
+def page_blocks(html: str | None) -> tuple[list[dict], int]:
+    """The main blocks, each with the part of the page that it is deleted with, and a digest of them all.
+
+    A page with an article or main element has its text there.
     """
     page = PageBlocks(html or "")
-    whole = sum(len(text) for text, _ in page.blocks)
-    parts = {e.digest for e in page.elements if not e.dropped and e.tag not in _LEAVES and e.tag not in _CONTENT and 0 < 2 * e.size < whole}
     marked = any(element.in_content for _, element in page.blocks)
-    blocks = []
-    for text, element in page.blocks:
-        if element.in_content or not marked:
-            within, outer = [], element
-            while outer is not None:
-                if outer.digest in parts:
-                    within.append(outer.digest)
-                outer = outer.parent
-            blocks.append({"text": text, "within": within})
-    return blocks, sorted(parts), _digest([*map(str, sorted(parts)), *(block["text"] for block in blocks)])
+    blocks = [{"text": text, "part": _part(text, element)} for text, element in page.blocks if element.in_content or not marked]
+    return blocks, _digest(f"{block['part']} {block['text']}" for block in blocks)
 
 
 def main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     """Main text of each page: page_id, url, text, n_chars.
 
-    A subtree is part of a host's template if it is on at least
+    A block is part of a host's template if it is on at least
     ``least_pages`` different pages of the host, however many pages the
-    host has; copies of a page count once. Null html has no text; pages
-    without a readable host form one group.
+    host has; copies of a page count once. A page with nothing else keeps
+    its text. Null html has no text; pages without a readable host form
+    one group.
     """
-    kind = "struct<blocks: array<struct<text: string, within: array<long>>>, parts: array<long>, digest: long>"
-    block = pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))])
+    kind = "struct<blocks: array<struct<text: string, part: long>>, digest: long>"
+    block = pa.struct([("text", pa.string()), ("part", pa.int64())])
 
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for htmls in batches:
-            found = [dict(zip(("blocks", "parts", "digest"), page_blocks(html), strict=True)) for html in htmls.to_pylist()]
-            yield pa.array(found, pa.struct([("blocks", pa.list_(block)), ("parts", pa.list_(pa.int64())), ("digest", pa.int64())]))
+            found = [dict(zip(("blocks", "digest"), page_blocks(html), strict=True)) for html in htmls.to_pylist()]
+            yield pa.array(found, pa.struct([("blocks", pa.list_(block)), ("digest", pa.int64())]))
 
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     parsed = pages.select("page_id", "url", host.alias("host"), F.arrow_udf(parse, kind)(F.col("html")).alias("page"))
     parsed = stored(parsed.select("page_id", "url", "host", "page.*"), "page-blocks")
 
-    parts = parsed.select("host", "digest", "parts").distinct().select("host", "digest", F.explode("parts").alias("part"))
+    parts = parsed.select("host", "digest", F.array_distinct("blocks.part").alias("parts")).distinct().select("host", "digest", F.explode("parts").alias("part"))
     counts = parts.groupBy("host", "part").agg(F.count("*").alias("n"))
     recurring = stored(counts.where(F.col("n") >= least_pages).select("host", "part"), "page-templates")  # its size tells Spark how to join
     found = parts.join(recurring, ["host", "part"]).groupBy("host", "digest").agg(F.collect_list("part").alias("template"))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b.within, "template"), F.lit(False)))
-    text = F.array_join(F.transform(kept, lambda b: b.text), "\n\n")
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b.part), F.lit(False)))
+    text = F.array_join(F.when(F.size(kept) > 0, kept).otherwise(F.col("blocks")).getField("text"), "\n\n")
     joined = parsed.join(stored(found, "page-template-parts"), ["host", "digest"], "left")
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 

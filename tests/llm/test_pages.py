@@ -48,6 +48,20 @@ def test_a_box_on_a_few_pages_of_a_large_host_is_deleted(spark):
     assert found[1003] == f"printed\n\n{story.format('x')}"
 
 
+def test_paragraphs_and_boxes_go_however_long_they_are(spark):
+    promo = "<div><h3>Our paper</h3><p>Every week we send you all the news that you could ever want</p></div>"
+    line = "<p>Subscribe to read more</p>"
+    rows = [(i, f"http://a.example/{i}", f"<div>{promo}<p>story {i}</p></div>", None) for i in range(12)]
+    rows += [(20 + i, f"http://a.example/{i}", f"<article><h1>News</h1><p>report {i}</p>{line}<ul><li>item {i}<li>Share</ul></article>", None) for i in range(12)]
+    rows += [(40 + i, f"http://a.example/copy/{i}", "<article><h1>Moved</h1><p>one story</p><p>at many addresses</p></article>", None) for i in range(12)]
+    rows += [(60, "http://a.example/empty", f"<article>{line}</article>", None)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert [found[i] for i in range(12)] == [f"story {i}" for i in range(12)]
+    assert [found[20 + i] for i in range(12)] == [f"News\n\nreport {i}\n\nitem {i}" for i in range(12)]
+    assert {found[40 + i] for i in range(12)} == {"Moved\n\none story\n\nat many addresses"}
+    assert found[60] == "Subscribe to read more"
+
+
 def test_runs_merge_in_order():
     chance = random.Random(1)
     for k in range(12):
