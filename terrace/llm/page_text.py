@@ -33,20 +33,32 @@ _NOISE = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 _COMMENTS = frozenset(["comment", "comments", "replies"])
+#: Words that may stand beside a noise word in the name of a box, as in left-sidebar or share-buttons. Others change its sense: no-sidebar names a layout.
+_BESIDE = frozenset(
+    "area article bar block body bottom box button buttons column container first fixed global google inner item items last left links list main "
+    "message mobile outer page panel post posts primary right secondary section site slot sticky text top unit wrap wrapper".split()
+)
 #: Start tags that end an open element of the same kind when they follow inside the same parent.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
 class _Element:
-    __slots__ = ("dropped", "digest", "in_content", "parent", "parts", "size", "tag")
+    __slots__ = ("digest", "dropped", "in_content", "named_noise", "parent", "parts", "size", "tag")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, named_noise: bool = False):
+        self.tag, self.parent, self.dropped, self.named_noise = tag, parent, dropped, named_noise
         self.in_content = tag in _CONTENT or (parent is not None and parent.in_content)
         self.parts: list[str] = [tag]
         self.size = self.digest = 0
 
+    def around(self) -> Iterator[_Element]:
+        """This element and all that it lies in, the innermost first."""
+        outer = self
+        while outer is not None:
+            yield outer
+            outer = outer.parent
+
 
 class PageBlocks(HTMLParser):
     """Blocks of text in page order, each with the element that holds it."""
@@ -63,15 +75,15 @@ class PageBlocks(HTMLParser):
         while self._open:
             self._leave()
         self._flush()
+        self.blocks = [(text, element) for text, element in self.blocks if not any(outer.named_noise for outer in element.around())]
 
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text = []
-        if text:
+        if text and not self._here.dropped:
             self._here.parts.append(text)
             self._here.size += len(text)
-            if not self._here.dropped:
-                self.blocks.append((text, self._here))
+            self.blocks.append((text, self._here))
 
     def _leave(self) -> None:
         element = self._open.pop()
@@ -79,16 +91,23 @@ class PageBlocks(HTMLParser):
             self._flush()
             element.digest = _digest(element.parts)
             self._here = element.parent
-            self._here.parts.append(str(element.digest))
-            self._here.size += element.size
-
-    def _is_noise(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in _DROPPED or (tag == "header" and not self._here.in_content):
-            return True
-        if tag in ("html", "body", "main"):
-            return False
-        names = {word for key, value in attributes if key in ("class", "id", "role") and value for word in re.findall("[a-z]+", value.lower())}
-        return bool(names & (_COMMENTS if tag == "article" else _NOISE))
+            if not element.dropped:
+                self._here.parts.append(str(element.digest))
+                self._here.size += element.size
+
+    def _enter(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        names: set[str] = set()
+        for token in " ".join(value.lower() for key, value in attributes if key in ("class", "id", "role") and value).split():
+            words = set(re.findall("[a-z]{2,}", token))
+            if words <= _NOISE | _BESIDE:
+                names |= words & _NOISE
+        named = tag not in ("html", "body", "main")
+        dropped = self._here.dropped or tag in _DROPPED or (tag == "header" and not self._here.in_content) or (named and bool(names & _COMMENTS))
+        if tag in _CONTENT and not dropped:
+            for outer in self._here.around():  # what holds an article is no side matter, whatever its name
+                outer.named_noise = False
+        self._here = _Element(tag, self._here, dropped, named and tag != "article" and bool(names))
+        self._open.append(self._here)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -106,8 +125,7 @@ class PageBlocks(HTMLParser):
                     break
         if tag not in _INLINE:
             self._flush()
-            self._here = _Element(tag, self._here, self._here.dropped or self._is_noise(tag, attributes))
-            self._open.append(self._here)
+            self._enter(tag, attributes)
         else:
             self._open.append(_Element(tag, self._here, self._here.dropped))
 
@@ -130,17 +148,11 @@ def _digest(parts: Iterable[str]) -> int:
 
 def _part(text: str, element: _Element) -> int | None:
     """What must recur for a block to be deleted: its text, or for a heading the nearest element that holds more than it."""
-    heading, outer = None, element
-    while outer is not None:
-        if outer.tag in _HEADINGS:
-            heading = outer
-        outer = outer.parent
+    heading = next((outer for outer in element.around() if outer.tag in _HEADINGS), None)
     if heading is None:
         return _digest([text])
-    outer = heading.parent
-    while outer.parent is not None and outer.size == heading.size:
-        outer = outer.parent
-    return outer.digest if outer.parent is not None else None
+    holder = next(outer for outer in heading.around() if outer.size > heading.size or outer.parent is None)
+    return holder.digest if holder.parent is not None else None
 
 
 def page_blocks(html: str | None) -> tuple[list[dict], int]:

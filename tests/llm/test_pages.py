@@ -28,6 +28,15 @@ def test_only_the_article_remains():
     assert texts(None) == texts("") == texts("<p> \n</p>") == [] and texts("a < b &am") == ["a < b &am"]
 
 
+def test_names_of_layouts_do_not_cost_the_text():
+    story = "<article><p>story</p><div class='ad-slot'>ad</div></article>"
+    for name in ("layout has-sidebar", "no-sidebar", "widget", "sidebar"):
+        assert texts(f"<div class='{name}'><div>{story}</div></div>") == ["story"]
+        assert texts(f"<div class='{name}'><main>{story}</main></div>") == ["story"]
+    assert texts("<div class='no-sidebar ad-free'><p>story</p><div class='left-sidebar'>side</div><ul id='site-nav'><li>x</ul></div>") == ["story"]
+    assert texts(f"{story}<div id='comments'><article class='comment-body'>c</article><article>d</article></div>") == ["story"]
+
+
 def test_what_a_host_repeats_is_deleted(spark):
     box = "<div><span>Read our</span> paper</div>"
     rows = [(i, f"http://A.example/{i}", f"<div>{box}<p>story {i} is long enough to outweigh it</p></div>", "clash") for i in range(12)]
