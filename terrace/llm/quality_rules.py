@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from terrace.llm.tables import read, stored
 
 _WINDOW = 8
-#: Measures with the least spread assumed for the middle half of a group.
-MEASURES = {"symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": 0.1, "word_length": 0.5}
+#: Measures with the least spread assumed for the middle half of a group. Most texts repeat no words,
+#: so for these it is the upper quartile among the texts of the language that do.
+MEASURES = {"symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": None, "word_length": 0.5}
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -81,15 +82,17 @@ def fences(measures: DataFrame, reach: float, least_docs: int) -> DataFrame:
     """
     sketch = [F.expr(f"kll_sketch_agg_double({m})").alias(m) for m in MEASURES]
     merge = [F.expr(f"kll_merge_agg_double({m})").alias(m) for m in MEASURES]
-    own = stored(measures.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch), "quality-sketches")
-    by_lang = own.groupBy("lang").agg(F.sum("n").alias("n"), *merge)
+    repeating = F.expr("kll_sketch_agg_double(nullif(repeat_share, 0D))").alias("repeating")
+    own = stored(measures.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch, repeating), "quality-sketches")
+    by_lang = own.groupBy("lang").agg(*merge, F.expr("kll_merge_agg_double(repeating)").alias("repeating"))
     both = own.alias("s").join(by_lang.alias("l"), F.expr("s.lang <=> l.lang"))
     large = F.col("s.n") >= least_docs
-    picked = both.select("s.lang", "s.source", *[F.when(large, F.col(f"s.{m}")).otherwise(F.col(f"l.{m}")).alias(m) for m in MEASURES])
+    picked = both.select("s.lang", "s.source", *[F.when(large, F.col(f"s.{m}")).otherwise(F.col(f"l.{m}")).alias(m) for m in MEASURES], "l.repeating")
+    usual = F.when(F.expr("kll_sketch_get_n_double(repeating)") > 0, F.expr("kll_sketch_get_quantile_double(repeating, 0.75D)")).otherwise(0.0)
     bounds = []
     for m, least in MEASURES.items():
         low, high = (F.expr(f"kll_sketch_get_quantile_double({m}, {q}D)") for q in (0.25, 0.75))
-        spread = F.greatest(high - low, F.lit(least))
+        spread = F.greatest(high - low, usual if least is None else F.lit(least))
         bounds += [(low - reach * spread).alias(f"{m}_from"), (high + reach * spread).alias(f"{m}_to")]
     return picked.select("lang", "source", *bounds)
 

@@ -46,6 +46,19 @@ def test_bounds_follow_the_source(spark):
     assert kept == {900: False, 901: True, 902: True}
 
 
+def test_repeats_are_judged_by_what_is_usual(spark):
+    chance = random.Random(7)
+
+    def text(repeated: int) -> str:
+        words = ["".join(chance.choices("abcdefgh", k=6)) for _ in range(400 - repeated)]
+        return " ".join(words + words[:repeated])
+
+    rows = [(i, lang, "web", text(n)) for lang, n in (("aa", 8), ("bb", 40), ("cc", 0)) for i in range(60)]
+    rows += [(900, "aa", "web", text(50)), (901, "bb", "web", text(50)), (902, "aa", "web", text(10))]
+    kept = {(r.doc_id, r.kept) for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")).collect()}
+    assert kept == {(i, True) for i in range(60)} | {(900, False), (901, True), (902, True)}
+
+
 def test_isotonic_shares_rise():
     at, share = quality_classifier.isotonic(np.arange(5.0), np.array([0, 3, 1, 4, 4.0]), np.full(5, 4.0))
     assert share.tolist() == [0, 0.5, 1] and at.tolist() == [0, 1.5, 3.5]
