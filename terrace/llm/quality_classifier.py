@@ -56,14 +56,19 @@ def statistics(text: str | None) -> list[float]:
     ]
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """The rows with their texts replaced by statistics, an array column."""
+def described(text: Column) -> Column:
+    """The statistics of each text, an array."""
 
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([[float(x) for x in statistics(text)] for text in texts.to_pylist()], pa.list_(pa.float64()))
 
-    return docs.withColumn("statistics", F.arrow_udf(of_batches, "array<double>")(F.col("text"))).drop("text")
+    return F.arrow_udf(of_batches, "array<double>")(text)
+
+
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """The rows with their texts replaced by statistics, an array column."""
+    return docs.withColumn("statistics", described(F.col("text"))).drop("text")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -157,18 +162,22 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
+def _known(labels: DataFrame) -> DataFrame:
+    return labels.where("quality is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
+
+
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out and score of each row; labels of held-out rows are not read."""
-    described = stored(with_statistics(docs.select("doc_id", "text")), "text-statistics")
-    known = labels.where("quality is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    scorer = fit(described.where(~_held_out()).join(known, "doc_id"))
-    return described.select("doc_id", _held_out().alias("held_out"), score(F.col("statistics"), scorer).alias("score"))
+    rows = stored(with_statistics(docs.select("doc_id", "text")), "text-statistics")
+    scorer = fit(rows.where(~_held_out()).join(_known(labels), "doc_id"))
+    return rows.select("doc_id", _held_out().alias("held_out"), score(F.col("statistics"), scorer).alias("score"))
 
 
 def of_quality(docs: DataFrame, labels: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents that score at least this much, with their columns as they are; rows without a doc_id leave."""
-    kept = scored(docs, labels).where(F.col("score") >= least_score).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents that score at least this much, each row by its own text, with their columns as they are."""
+    labelled = docs.select("doc_id", "text").where(~_held_out()).join(_known(labels), "doc_id")
+    scorer = fit(stored(with_statistics(labelled), "labelled-statistics"))
+    return docs.where(score(described(F.col("text")), scorer) >= least_score)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,6 +101,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
     """
     printed = docs.select(F.col(id_col).alias("doc_id"), fingerprints(F.col(text_col), shingle).alias("fingerprint"))
     printed = stored(printed, "fingerprints")
+    grouped = _components(printed, max_distance)
+    first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return printed.join(grouped.join(first, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _components(printed: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint with the smallest id that has it and its component, the same for all that are linked."""
     distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
 
     def links(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -112,19 +119,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
     found = F.arrow_udf(links, "array<struct<a: long, b: long>>")(F.col("met"))
     edges = met.where(F.size("met") > 1).select(F.inline(found)).distinct()
     labels = connected_components(edges).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return printed.join(grouped.join(first, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest doc_id, once.
 
-    All columns are kept. Rows without a doc_id leave.
+    All columns are kept. Different texts with the same doc_id, or with
+    none, are judged each by itself; a row without a doc_id stays if no row
+    of its group has one.
     """
-    groups = near_duplicates(docs, shingle, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    text_hash = F.xxhash64("text")
+    printed = stored(docs.select("doc_id", text_hash.alias("text_hash"), fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+    groups = _components(printed, max_distance).select("fingerprint", "component")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    # Of each fingerprint first, so that a group of many copies is merged before it is joined.
+    least = printed.groupBy("fingerprint").agg(F.min(row).alias("row")).join(groups, "fingerprint").groupBy("component").agg(F.min("row").alias("row"))
+    kept = least.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_hash"))
+    hashed = docs.withColumn("_text_hash", text_hash)
+    same = hashed["doc_id"].eqNullSafe(kept["kept_id"]) & (hashed["_text_hash"] == kept["kept_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -59,10 +59,19 @@ def test_groups_equal_all_pairs(spark, odd_docs, no_docs):
     named = [r for r in found if r.doc_id is not None]
     assert len(found) == docs.count() and len(set(label.values())) < len(label)
     assert all(r.fingerprint % 2**64 == prints[r.doc_id] and r.component_id == label[r.doc_id] for r in named)
-    assert sorted(r.doc_id for r in one_per_group(docs).collect()) == sorted(set(label.values()))
+    kept = one_per_group(docs).collect()
+    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == sorted(set(label.values()))
+    assert [r.text for r in kept if r.doc_id is None] == ["one"]
     assert one_per_group(odd_docs).columns == odd_docs.columns and near_duplicates(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_or_have_none_stay(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(60)) for word in ("red", "green", "blue"))
+    rows = [(1, one), (1, two), (1, two), (None, three), (None, three), (None, one), (2, one)]
+    found = one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, one), (1, two), (None, three)], key=str)
+
+
 def edits(a: str, b: str) -> int:
     """Least edits between a and any part of b."""
     row = [0] * (len(b) + 1)

@@ -79,7 +79,9 @@ def test_quality_of_held_out_texts(spark, odd_docs, no_docs):
     assert len(held_out) > 200 and np.mean(held_out) > 0.97
     assert quality_classifier.scored(no_docs, known).count() == 0
     unlabelled = quality_classifier.of_quality(odd_docs, known.limit(0))
-    assert unlabelled.columns == odd_docs.columns and unlabelled.count() == odd_docs.where("doc_id is not null").count()
+    assert unlabelled.columns == odd_docs.columns and unlabelled.count() == odd_docs.count()
+    mixed = spark.createDataFrame([(i, text) for i in (None, 7) for text in (rows[0][1], rows[1][1])], "doc_id long, text string")
+    assert sorted(map(tuple, quality_classifier.of_quality(mixed.unionByName(docs), known).where("doc_id is null or doc_id = 7").collect()), key=str) == [(7, rows[1][1]), (None, rows[1][1])]
 
 
 @pytest.fixture(scope="module")
