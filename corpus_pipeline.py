@@ -9,6 +9,7 @@ earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrace.llm import decontamination, language_id, quality_classifier, sentencepiece_trie, simhash
 from terrace.llm.tables import read, stored, tokenizer_file
@@ -35,8 +36,10 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text."""
-    return sentencepiece_trie.with_piece_ids(docs, tokenizer_file("piece_bpe_32k.model")).drop("text")
+    """Replace each text by its SentencePiece ids, and tell in round_trip whether they give it back."""
+    coded = sentencepiece_trie.checked(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
+    others = [name for name in docs.columns if name not in ("text", "ids", "round_trip")]
+    return docs.select(*others, coded.alias("coded")).select(*others, "coded.ids", "coded.round_trip")
 
 
 STAGES = [

@@ -156,12 +156,12 @@ def with_piece_ids(docs: DataFrame, model: str) -> DataFrame:
     return docs.withColumn("ids", encoded(F.col("text"), model))
 
 
-def document_pieces(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Piece ids of every document, and whether decoding them gives the text back.
+def checked(text: Column, model: str) -> Column:
+    """The piece ids of each text, and in round_trip whether decoding them gives the text back.
 
-    A text's own U+2581 characters decode to spaces, as they stand for them.
+    Both take one pass. A text's own U+2581 characters decode to spaces, as
+    they stand for them.
     """
-    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
 
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trie = _trie(model)
@@ -175,6 +175,11 @@ def document_pieces(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
                     same.append(trie.decode(np.frombuffer(ids, "<i4").tolist()) == text.replace(_MARK, " "))
             yield pa.StructArray.from_arrays([_lists(parts), pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
-    both = F.arrow_udf(coded, "struct<ids: array<int>, round_trip: boolean>")(F.col("text"))  # one pass for both ways
-    docs = read(spark, base_dir, "documents").select("doc_id", both.alias("coded"))
+    return F.arrow_udf(coded, "struct<ids: array<int>, round_trip: boolean>")(text)
+
+
+def document_pieces(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    docs = read(spark, base_dir, "documents").select("doc_id", checked(F.col("text"), model).alias("coded"))
     return docs.select("doc_id", F.size("coded.ids").cast("long").alias("n_pieces"), "coded.round_trip", "coded.ids")

@@ -13,4 +13,4 @@ def test_every_stage_keeps_clean_documents_and_columns(spark, sf001):
         assert 0 < docs.count() <= left, name
         left = docs.count()
         assert docs.columns == columns or name == corpus_pipeline.STAGES[-1][0]
-    assert docs.where("size(ids) = 0").count() == 0
+    assert docs.where("size(ids) = 0 or not round_trip").count() == 0
