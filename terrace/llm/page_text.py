@@ -1,12 +1,13 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 A page is parsed once into text blocks, such as paragraphs, list items and
-table cells. Blocks are counted per host; one that recurs on many pages of
-a host belongs to the site's template and is deleted. This covers whole
-boxes too, as every block of a recurring box recurs. Only headings may
-recur in their own right; they go with the element that they head. Menus,
-footers, sidebars, forms, adverts, notices and reader comments also go by
-their markup, since they may differ on every page.
+table cells, and every element's subtree is hashed. Subtrees are counted
+per host; one that is on many pages of a host, and far more common there
+than on other hosts, belongs to the site's template and is deleted. What
+all hosts say alike is ordinary text. Only headings may recur in their own
+right; they go with the element that they head. Menus, footers, sidebars,
+forms, adverts, notices and reader comments also go by their markup, since
+they may differ on every page.
 """
 
 from __future__ import annotations
@@ -33,81 +34,74 @@ _NOISE = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 _COMMENTS = frozenset(["comment", "comments", "replies"])
-#: Words that may stand beside a noise word in the name of a box, as in left-sidebar or share-buttons. Others change its sense: no-sidebar names a layout.
-_BESIDE = frozenset(
-    "area article bar block body bottom box button buttons column container first fixed global google inner item items last left links list main "
-    "message mobile outer page panel post posts primary right secondary section site slot sticky text top unit wrap wrapper".split()
-)
+#: Words that turn the sense of a noise word beside them: no-sidebar, has-comments and ad-free name layouts.
+_TURNS = frozenset("closed disabled enabled free has hidden hide no non not off open with without".split())
 #: Start tags that end an open element of the same kind when they follow inside the same parent.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
 class _Element:
-    __slots__ = ("digest", "dropped", "in_content", "named_noise", "parent", "parts", "size", "tag")
+    __slots__ = ("begin", "digest", "dropped", "end", "holds_content", "in_content", "in_heading", "noise", "parent", "parts", "tag")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool, named_noise: bool = False):
-        self.tag, self.parent, self.dropped, self.named_noise = tag, parent, dropped, named_noise
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, noise: bool = False, begin: int = 0):
+        self.tag, self.parent, self.dropped, self.noise = tag, parent, dropped, noise
         self.in_content = tag in _CONTENT or (parent is not None and parent.in_content)
+        self.in_heading = tag in _HEADINGS or (parent is not None and parent.in_heading)
+        self.holds_content = False
         self.parts: list[str] = [tag]
-        self.size = self.digest = 0
-
-    def around(self) -> Iterator[_Element]:
-        """This element and all that it lies in, the innermost first."""
-        outer = self
-        while outer is not None:
-            yield outer
-            outer = outer.parent
+        self.digest, self.begin, self.end = 0, begin, begin  # digest of the subtree, and the blocks in it
 
 
 class PageBlocks(HTMLParser):
-    """Blocks of text in page order, each with the element that holds it."""
+    """Blocks of text in page order, each with the element that holds it, and all elements, outer ones first."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self._here = _Element("", None, False)
-        self._root = self._here
         self._open: list[_Element] = []
         self._text: list[str] = []
         self.blocks: list[tuple[str, _Element]] = []
+        self.elements: list[_Element] = []
         self.feed(html)
         self.close()
         while self._open:
             self._leave()
         self._flush()
-        self.blocks = [(text, element) for text, element in self.blocks if not any(outer.named_noise for outer in element.around())]
+        for element in self.elements:  # what holds an article is no side matter, whatever its name
+            element.noise = (element.noise and not element.holds_content) or element.parent.noise
 
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text = []
         if text and not self._here.dropped:
             self._here.parts.append(text)
-            self._here.size += len(text)
             self.blocks.append((text, self._here))
 
     def _leave(self) -> None:
         element = self._open.pop()
         if element.tag not in _INLINE:
             self._flush()
-            element.digest = _digest(element.parts)
+            element.digest, element.end = _digest(element.parts), len(self.blocks)
             self._here = element.parent
             if not element.dropped:
                 self._here.parts.append(str(element.digest))
-                self._here.size += element.size
 
     def _enter(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         names: set[str] = set()
-        for token in " ".join(value.lower() for key, value in attributes if key in ("class", "id", "role") and value).split():
-            words = set(re.findall("[a-z]{2,}", token))
-            if words <= _NOISE | _BESIDE:
+        for token in " ".join(value for key, value in attributes if key in ("class", "id", "role") and value).split():
+            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", token)}
+            if not words & _TURNS:
                 names |= words & _NOISE
         named = tag not in ("html", "body", "main")
         dropped = self._here.dropped or tag in _DROPPED or (tag == "header" and not self._here.in_content) or (named and bool(names & _COMMENTS))
         if tag in _CONTENT and not dropped:
-            for outer in self._here.around():  # what holds an article is no side matter, whatever its name
-                outer.named_noise = False
-        self._here = _Element(tag, self._here, dropped, named and tag != "article" and bool(names))
+            outer = self._here
+            while outer is not None and not outer.holds_content:
+                outer.holds_content, outer = True, outer.parent
+        self._here = _Element(tag, self._here, dropped, named and tag != "article" and bool(names), len(self.blocks))
         self._open.append(self._here)
+        self.elements.append(self._here)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -146,55 +140,69 @@ def _digest(parts: Iterable[str]) -> int:
     return xxh64_intdigest("\0".join(parts)) - (1 << 63)
 
 
-def _part(text: str, element: _Element) -> int | None:
-    """What must recur for a block to be deleted: its text, or for a heading the nearest element that holds more than it."""
-    heading = next((outer for outer in element.around() if outer.tag in _HEADINGS), None)
-    if heading is None:
-        return _digest([text])
-    holder = next(outer for outer in heading.around() if outer.size > heading.size or outer.parent is None)
-    return holder.digest if holder.parent is not None else None
-
-
-def page_blocks(html: str | None) -> tuple[list[dict], int]:
-    """The main blocks, each with the part of the page that it is deleted with, and a digest of them all.
+def page_blocks(html: str | None) -> tuple[list[str], list[dict], int]:
+    """The main blocks, the subtrees among them that may be deleted, and a digest of the blocks.
 
-    A page with an article or main element has its text there.
+    A subtree has its digest and the range of blocks it holds. Subtrees that
+    hold all blocks or nothing but headings are left out. A page with an
+    article or main element has its text there.
     """
     page = PageBlocks(html or "")
-    marked = any(element.in_content for _, element in page.blocks)
-    blocks = [{"text": text, "part": _part(text, element)} for text, element in page.blocks if element.in_content or not marked]
-    return blocks, _digest(f"{block['part']} {block['text']}" for block in blocks)
-
-
-def main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
+    marked = any(element.in_content and not element.noise for _, element in page.blocks)
+    texts, index, plain = [], [0], [0]  # index and plain count the main blocks, and those outside headings, before each block
+    for text, element in page.blocks:
+        main = not element.noise and (element.in_content or not marked)
+        if main:
+            texts.append(text)
+        index.append(len(texts))
+        plain.append(plain[-1] + (main and not element.in_heading))
+    parts = [
+        {"digest": element.digest, "begin": index[element.begin], "end": index[element.end]}
+        for element in page.elements
+        if plain[element.begin] < plain[element.end] and index[element.end] - index[element.begin] < len(texts)
+    ]
+    return texts, parts, _digest(texts)
+
+
+def main_text(pages: DataFrame, least_pages: int = 10, times: float = 5.0) -> DataFrame:
     """Main text of each page: page_id, url, text, n_chars.
 
-    A block is part of a host's template if it is on at least
-    ``least_pages`` different pages of the host, however many pages the
-    host has; copies of a page count once. A page with nothing else keeps
-    its text. Null html has no text; pages without a readable host form
-    one group.
+    A subtree is part of a host's template if it is on at least
+    ``least_pages`` different pages of the host, and on a share of them that is
+    ``times`` that of all other hosts' pages, or more. Copies of a page count
+    once. The other hosts count as having ``least_pages`` more pages without
+    it, so that a few pages elsewhere do not save it. A page with nothing
+    else keeps its text. Null html has no text; pages without a readable
+    host form one group.
     """
-    kind = "struct<blocks: array<struct<text: string, part: long>>, digest: long>"
-    block = pa.struct([("text", pa.string()), ("part", pa.int64())])
+    kind = "struct<texts: array<string>, parts: array<struct<digest: long, begin: int, end: int>>, digest: long>"
+    part = pa.struct([("digest", pa.int64()), ("begin", pa.int32()), ("end", pa.int32())])
 
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for htmls in batches:
-            found = [dict(zip(("blocks", "digest"), page_blocks(html), strict=True)) for html in htmls.to_pylist()]
-            yield pa.array(found, pa.struct([("blocks", pa.list_(block)), ("digest", pa.int64())]))
+            found = [dict(zip(("texts", "parts", "digest"), page_blocks(html), strict=True)) for html in htmls.to_pylist()]
+            yield pa.array(found, pa.struct([("texts", pa.list_(pa.string())), ("parts", pa.list_(part)), ("digest", pa.int64())]))
 
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     parsed = pages.select("page_id", "url", host.alias("host"), F.arrow_udf(parse, kind)(F.col("html")).alias("page"))
     parsed = stored(parsed.select("page_id", "url", "host", "page.*"), "page-blocks")
 
-    parts = parsed.select("host", "digest", F.array_distinct("blocks.part").alias("parts")).distinct().select("host", "digest", F.explode("parts").alias("part"))
-    counts = parts.groupBy("host", "part").agg(F.count("*").alias("n"))
-    recurring = stored(counts.where(F.col("n") >= least_pages).select("host", "part"), "page-templates")  # its size tells Spark how to join
+    different = parsed.select("host", "digest", F.array_distinct("parts.digest").alias("parts")).groupBy("host", "digest").agg(F.first("parts").alias("parts"))
+    held = stored(different, "page-parts")
+    sizes = held.groupBy("host").agg(F.count("*").alias("host_pages"))
+    pages_in_all = held.count()
+    parts = held.select("host", "digest", F.explode("parts").alias("part"))
+    counts = stored(parts.groupBy("host", "part").agg(F.count("*").alias("n")), "page-part-counts")
+    frequent = counts.where(F.col("n") >= least_pages).join(counts.groupBy("part").agg(F.sum("n").alias("in_all")), "part").join(sizes, "host")
+    elsewhere = (F.col("in_all") - F.col("n")) / (F.lit(pages_in_all + least_pages) - F.col("host_pages"))
+    recurring = stored(frequent.where(F.col("n") / F.col("host_pages") >= times * elsewhere).select("host", "part"), "page-templates")  # its size tells Spark how to join
     found = parts.join(recurring, ["host", "part"]).groupBy("host", "digest").agg(F.collect_list("part").alias("template"))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b.part), F.lit(False)))
-    text = F.array_join(F.when(F.size(kept) > 0, kept).otherwise(F.col("blocks")).getField("text"), "\n\n")
     joined = parsed.join(stored(found, "page-template-parts"), ["host", "digest"], "left")
-    return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+    gone = joined.withColumn("gone", F.filter("parts", lambda p: F.coalesce(F.array_contains("template", p.digest), F.lit(False))))
+    kept = F.filter("texts", lambda text, i: ~F.exists("gone", lambda p: (p.begin <= i) & (i < p.end)))
+    text = F.array_join(F.when(F.size(kept) > 0, kept).otherwise(F.col("texts")), "\n\n")
+    return gone.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

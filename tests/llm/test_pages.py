@@ -14,7 +14,7 @@ PAGES = "page_id long, url string, html string, text string"
 
 
 def texts(html: str | None) -> list[str]:
-    return [block["text"] for block in page_blocks(html)[0]]
+    return page_blocks(html)[0]
 
 
 def test_only_the_article_remains():
@@ -71,6 +71,50 @@ def test_paragraphs_and_boxes_go_however_long_they_are(spark):
     assert found[60] == "Subscribe to read more"
 
 
+def test_what_all_hosts_say_stays_and_what_one_host_repeats_goes(spark):
+    common, box = "<p>It was a fine day</p>", "<div><b>Our club</b><p>Join today</p></div>"
+    page = "<article><p>tale {} of {}</p>{}{}</article>"
+    rows = []
+    for host, count in (("big", 300), ("small", 40), ("other", 40)):
+        for i in range(count):
+            rows.append((len(rows), f"http://{host}.example/{i}", page.format(i, host, common * (i % 3 == 0), box * (host == "big" and i % 5 == 0)), None))
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    for at, (_, url, html, _) in enumerate(rows):
+        tale = html.split("<p>")[1].split("<")[0]
+        assert found[at] == tale + "\n\nIt was a fine day" * ("fine" in html), url
+
+
+def test_deleted_subtrees_equal_a_plain_count(spark):
+    chance = random.Random(3)
+    pieces = [f"<div><p>part {i}</p><i>more {i}</i></div>" for i in range(6)] + [f"<p>line {i}</p>" for i in range(6)]
+    pages = [(f"h{chance.randint(0, 2)}", chance.choices(range(12), [9, 1, 5, 1, 1, 3, 9, 1, 5, 1, 1, 3], k=3)) for _ in range(150)]
+    rows = [(i, f"http://{host}/", f"<p>page {i}</p>" + "".join(pieces[k] for k in held), None) for i, (host, held) in enumerate(pages)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES), least_pages=5, times=1.2).collect()}
+    gone = 0
+    for i, (host, held) in enumerate(pages):
+        want = [f"page {i}"]
+        for k in held:
+            here = [k in other for name, other in pages if name == host]
+            elsewhere = [k in other for name, other in pages if name != host]
+            if sum(here) >= 5 and sum(here) / len(here) >= 1.2 * sum(elsewhere) / (len(elsewhere) + 5):
+                gone += 1
+            else:
+                want += [f"part {k}", f"more {k}"] if k < 6 else [f"line {k - 6}"]
+        assert found[i] == "\n\n".join(want)
+    assert 0 < gone < 450
+
+
+def test_names_of_side_matter_in_any_spelling():
+    for name in ("user-comments", "reader-comments", "commentsSection", "gdpr-notice", "promoBox", "site-nav2"):
+        assert texts(f"<p>story</p><div class='{name}'><p>aside</p></div>") == ["story"], name
+    for name in ("has-comments", "ad-free", "comments-open", "story", "loadscreen"):
+        assert texts(f"<div class='{name}'><p>story</p></div>") == ["story"], name
+
+
+def test_deeply_nested_pages_parse_in_linear_time():
+    assert len(texts("<div class=ad>" * 20000 + "<p>x" * 20000 + "<article>y")) == 1
+
+
 def test_runs_merge_in_order():
     chance = random.Random(1)
     for k in range(12):
