@@ -8,6 +8,9 @@ whose open versions are the current catalog.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,10 @@ PRODUCT_ATTRIBUTES = [
     "unit_price_eur",
     "description",
 ]
+EXPORT_SCHEMA = (
+    "product_id string, export_date date, product_name string, category string, supplier_id string, "
+    "supplier_name string, unit_price_eur decimal(10,2), description string"
+)
 
 
 def type_sensor_readings(raw: DataFrame) -> DataFrame:
@@ -67,9 +74,7 @@ def quarantined_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quarantine(type_sensor_readings(raw), SENSOR_RULES)
 
 
-def curated_weather(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every forecast fetch, typed; repeated fetches and rows are kept."""
-    raw = read_table(job_session(spark), base_dir, WEATHER_FORECASTS)
+def type_forecasts(raw: DataFrame) -> DataFrame:
     return raw.select(
         "field_id",
         F.col("forecast_ts").try_cast("timestamp").alias("forecast_ts"),
@@ -83,9 +88,12 @@ def curated_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def curated_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stock snapshot rows, typed; negative and NULL quantities are kept."""
-    raw = read_table(job_session(spark), base_dir, STOCK_SNAPSHOTS)
+def curated_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every forecast fetch, typed; repeated fetches and rows are kept."""
+    return type_forecasts(read_table(job_session(spark), base_dir, WEATHER_FORECASTS))
+
+
+def type_snapshots(raw: DataFrame) -> DataFrame:
     return raw.select(
         "warehouse_id",
         "product_id",
@@ -95,6 +103,11 @@ def curated_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def curated_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock snapshot rows, typed; negative and NULL quantities are kept."""
+    return type_snapshots(read_table(job_session(spark), base_dir, STOCK_SNAPSHOTS))
+
+
 def product_history_of(exports: DataFrame) -> DataFrame:
     return scd.snapshots_to_history(exports, ["product_id"], "export_date", PRODUCT_ATTRIBUTES)
 
@@ -104,19 +117,41 @@ def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_history_of(read_table(job_session(spark), base_dir, PRODUCT_EXPORTS))
 
 
+def applied_exports(spark: SparkSession, folder: str) -> list[dt.date]:
+    """Dates of the exports applied to the history table in ``folder``, earliest first."""
+    try:
+        applied = spark.read.parquet(folder).select(F.col("applied_until").cast("date")).distinct()
+    except AnalysisException:  # nothing applied yet
+        return []
+    return sorted(row[0] for row in applied.collect())
+
+
+def history_until(spark: SparkSession, folder: str, before: dt.date | None = None) -> DataFrame | None:
+    """The latest product history in ``folder``, or the latest before a date; None if there is none."""
+    days = [day for day in applied_exports(spark, folder) if before is None or day < before]
+    return spark.read.parquet(f"{folder}/applied_until={days[-1]}") if days else None
+
+
 def apply_exports(spark: SparkSession, exports: DataFrame, folder: str) -> DataFrame:
     """Apply catalog exports to the history table in ``folder``, one at a time in date order.
 
-    The table after each export lies in a folder named for its date, so
-    applying an export again replaces what it wrote and changes nothing.
+    The table after each export lies in a folder named for its date. The
+    first of these exports goes on from the latest table before its date, so
+    applying an export again replaces what it wrote and changes nothing. An
+    export that comes late must be given together with those after it, which
+    are then applied again on top of it. Returns the latest table.
     """
-    history = product_history_of(exports.limit(0))
-    for (day,) in exports.select("export_date").distinct().orderBy("export_date").collect():  # one per export
+    days = [row[0] for row in exports.select("export_date").distinct().orderBy("export_date").collect()]  # one per export
+    history = history_until(spark, folder, before=days[0]) if days else None
+    if history is None:
+        history = product_history_of(exports.limit(0))
+    for day in days:
         path = f"{folder}/applied_until={day}"
         listed = exports.where(F.col("export_date") == day)
         scd.apply_snapshot(history, listed, ["product_id"], PRODUCT_ATTRIBUTES, day).write.mode("overwrite").parquet(path)
         history = spark.read.schema(history.schema).parquet(path)
-    return history
+    latest = history_until(spark, folder)
+    return history if latest is None else latest
 
 
 def product_history_by_export(spark: SparkSession, base_dir: str) -> DataFrame:

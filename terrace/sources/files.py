@@ -152,19 +152,17 @@ def parse_json_lines(
     return parsed.select(*out)
 
 
+def typed_value(text: Column, dtype: T.DataType) -> Column:
+    """Text as a value of the type, or NULL where it does not convert."""
+    if isinstance(dtype, T.StringType):
+        return text
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return parse_local_timestamp(text).cast(dtype)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return parse_whole_number(text, dtype.simpleString())
+    return F.trim(text).try_cast(dtype)
+
+
 def typed_text(df: DataFrame, schema: T.StructType, keep: tuple = ()) -> DataFrame:
     """Text columns converted to ``schema`` types; values that do not convert become NULL."""
-    cols = list(keep)
-    for field in schema.fields:
-        raw = F.col(field.name)
-        dtype = field.dataType
-        if isinstance(dtype, T.StringType):
-            typed = raw
-        elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            typed = parse_local_timestamp(raw).cast(dtype)
-        elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            typed = parse_whole_number(raw, dtype.simpleString())
-        else:
-            typed = F.trim(raw).try_cast(dtype)
-        cols.append(typed.alias(field.name))
-    return df.select(*cols)
+    return df.select(*keep, *[typed_value(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])

@@ -17,6 +17,7 @@ APP_EVENTS = "app_events"
 ORDER_CHANGES = "order_changes"
 SENSOR_READINGS = "sensor_readings"
 SENSOR_DEVICES = "sensor_devices"
+SENSOR_MESSAGES = "sensor_messages"
 WEATHER_FORECASTS = "weather_forecasts"
 STOCK_SNAPSHOTS = "stock_snapshots"
 PRODUCT_EXPORTS = "product_exports"

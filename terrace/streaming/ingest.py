@@ -6,33 +6,37 @@ all flows, waits for all of them, and raises after they have all
 finished if any failed, so one bad source never stops the others
 half-way.
 
-File flows resolve their schema before each run: an explicit schema is
-used as given; otherwise the schema of files landed since the last run is
-inferred, reconciled with the saved one under the evolution mode, and
-saved again, so the stream starts with the table's current schema.
+A file flow with an explicit schema reads its files with it. Otherwise the
+schema is decided within each micro-batch, on exactly the files that the
+batch holds: theirs is inferred, reconciled with the saved one under the
+evolution mode and saved again before any row is written. A file that lands
+while a run goes on is judged with the batch that reads it, so its new
+fields are neither lost nor let through.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from terrace.sources import files, schemas
+from terrace.sources import file_groups, files, schemas
 from terrace.sources import messages as msg
 from terrace.sources.tables import stream_parquet
 from terrace.streaming.sinks import (
+    BATCH,
     VALUE_FOLDER,
     Lakehouse,
     Sink,
     SpecError,
     append_stream,
+    batch_stream,
     register_view,
     run_to_end,
+    write_batch,
 )
 
 RAW_TABLE = "raw table"
@@ -60,8 +64,8 @@ class FileSource:
         mode = self.mode
         if mode not in schemas.EVOLUTION_MODES:
             raise SpecError(f"unknown schema evolution mode {mode!r}")
-        if mode == "rescue" and self.format != "json":
-            raise SpecError("rescue mode reads JSON files")
+        if mode == "rescue" and self.format not in ("json", "csv", "parquet"):
+            raise SpecError("rescue mode reads JSON, CSV and Parquet files")
         if mode == "rescue" and not self.schema:
             raise SpecError("rescue mode needs an explicit schema")
 
@@ -71,6 +75,13 @@ class FileSource:
             return self.schema_evolution_mode
         return "none" if self.schema else "addNewColumns"
 
+    @property
+    def by_own_schema(self) -> bool:
+        """Whether reading the files needs a look at the schemas they carry."""
+        if self.format == "binaryFile":
+            return False
+        return not self.schema or (self.mode == "rescue" and self.format != "json")
+
 
 @dataclass(frozen=True)
 class MessageSource:
@@ -128,105 +139,52 @@ def source_pattern(house: Lakehouse, source: FileSource) -> str:
     return f"{house.landing.rstrip('/')}/{source.path}" if house.landing else source.path
 
 
-def _manifest_path(house: Lakehouse, name: str) -> str:
-    return f"{house.meta}/manifests/{name}"
-
-
-def list_files(spark: SparkSession, pattern: str, options: dict) -> DataFrame:
-    """Paths and times of files matching ``pattern``, listed by Spark (no content read)."""
-    reader = spark.read.format("binaryFile")
-    for key in ("pathGlobFilter", "recursiveFileLookup"):
-        if key in options:
-            reader = reader.option(key, options[key])
-    try:
-        return reader.load(pattern).select("path", "modificationTime")
-    except AnalysisException:
-        return spark.createDataFrame([], "path string, modificationTime timestamp")
-
-
-def _new_files(spark: SparkSession, house: Lakehouse, name: str, pattern: str, options: dict) -> DataFrame:
-    listed = list_files(spark, pattern, options)
-    try:
-        seen = spark.read.parquet(_manifest_path(house, name))
-    except AnalysisException:
-        return listed
-    return listed.join(seen.select("path"), "path", "left_anti")
-
-
-def _infer(spark: SparkSession, source: FileSource, paths: list[str]) -> T.StructType:
-    options = dict(source.options)
-    if source.format == "csv":
-        return _csv_header_schema(spark, paths, options)
-    if source.format == "parquet":
-        try:
-            return files.read_files(spark, "parquet", paths, {**options, "mergeSchema": "true"}).schema
-        except Exception:
-            per_file = [files.read_files(spark, "parquet", [p], options).schema for p in paths]
-            return schemas.merge_landed(per_file)
-    return files.read_files(spark, source.format, paths, options).schema
-
+#: Options of a file source that choose files; all others tell how to read them.
+_CHOOSING = ("pathGlobFilter", "recursiveFileLookup", "maxFilesPerTrigger", "maxBytesPerTrigger", "latestFirst", "maxFileAge")
 
-def _csv_header_schema(spark: SparkSession, paths: list[str], options: dict) -> T.StructType:
-    """Text columns named by the union of the files' header lines.
 
-    Values bind by position, so every file's header must be a prefix of the
-    union (columns only ever appended); other layouts are refused.
-    """
-    sep = options.get("sep", options.get("delimiter", ","))
-    headers = (
-        spark.read.text(paths)
-        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begin"))
-        .where("begin = 0")
-        .groupBy("file")
-        .agg(F.first("value").alias("header"))
-        .select("header")
-        .distinct()
-        .collect()
-    )
-    lists = [[h.strip() for h in row.header.rstrip("\r").split(sep)] for row in headers]
-    union: list[str] = []
-    for names in sorted(lists, key=len):
-        for n in names:
-            if n not in union:
-                union.append(n)
-    for names in lists:
-        if union[: len(names)] != names:
-            raise schemas.SchemaEvolutionError(
-                f"CSV header {names} is not a prefix of {union}; columns must only be appended"
-            )
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in union])
-
-
-def resolve_file_schema(
-    spark: SparkSession, house: Lakehouse, source: FileSource, name: str
-) -> tuple[T.StructType | None, list[str] | None]:
-    """The schema for the next run, and the files landed since the last one.
-
-    The file list is only taken where the schema is inferred (None otherwise).
-
-    Only file paths reach the driver (as Spark's own file source lists
-    them); inference reads the new files on the executors.
-    """
-    pattern = source_pattern(house, source)
-    if source.format == "binaryFile":
-        return files.BINARY_FILE_SCHEMA, None
+def decide_schema(
+    spark: SparkSession, house: Lakehouse, source: FileSource, name: str, groups: list[file_groups.Group]
+) -> T.StructType:
+    """The table's schema for files with these schemas, saved if it changed; raises if the mode forbids the change."""
     saved = schemas.load_schema(spark, house.schema_path(name))
     if source.schema:
-        # A fixed schema needs no look at the new files; the stream's own
-        # checkpoint knows which files it has read.
         resolved = schemas.parse_ddl(source.schema)
-        paths = None
     else:
-        paths = [r.path for r in _new_files(spark, house, name, pattern, source.options).collect()]
-        if not paths:
-            return saved, paths
-        landed = _infer(spark, source, paths)
+        landed = schemas.merge_landed([own for own, _ in groups])
         if source.schema_hints:
             landed = schemas.apply_hints(landed, schemas.parse_ddl(source.schema_hints))
         resolved = schemas.evolve(saved, landed, source.mode)
     if resolved != saved:
         schemas.save_schema(spark, house.schema_path(name), resolved)
-    return resolved, paths
+    return resolved
+
+
+def append_by_own_schema(spark: SparkSession, house: Lakehouse, source: FileSource, sink: Sink, errors: list) -> StreamingQuery:
+    """Start a stream of file names whose batches read and append the files they name.
+
+    Each batch has a folder of its own, which a replay overwrites. Schema
+    errors are also added to ``errors``, since the stream reports them as text.
+    """
+    choosing = {k: v for k, v in source.options.items() if k in _CHOOSING}
+    reading = {k: v for k, v in source.options.items() if k not in _CHOOSING}
+    keep = [house.ingested_at().alias("_ingested_at"), *files.lineage_columns(source.format)]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        groups = file_groups.groups_of(session, source.format, [row.path for row in batch.collect()], reading)
+        if not groups:
+            return
+        try:
+            schema = decide_schema(session, house, source, sink.name, groups)
+        except schemas.SchemaEvolutionError as error:
+            errors.append(error)
+            raise
+        rows = file_groups.read_groups(session, source.format, groups, schema, reading, keep, rescue=source.mode == "rescue")
+        write_batch(rows, house, sink, batch_id)
+
+    names = files.stream_files(spark, "binaryFile", source_pattern(house, source), files.BINARY_FILE_SCHEMA, choosing).select("path")
+    return batch_stream(names, house, sink.name, append, sink.trigger)
 
 
 def file_stream(spark: SparkSession, house: Lakehouse, source: FileSource, schema: T.StructType) -> DataFrame:
@@ -254,13 +212,6 @@ def file_stream(spark: SparkSession, house: Lakehouse, source: FileSource, schem
     return raw.select(ingested, *lineage, *[F.col(f"`{f.name}`") for f in schema.fields])
 
 
-def _record_files(spark: SparkSession, house: Lakehouse, name: str, paths: list[str]) -> None:
-    if paths:
-        spark.createDataFrame([(p,) for p in paths], "path string").write.mode("append").parquet(
-            _manifest_path(house, name)
-        )
-
-
 # --------------------------------------------------------- message flows
 
 
@@ -288,25 +239,24 @@ def message_stream(spark: SparkSession, house: Lakehouse, source: MessageSource)
 class Started:
     flow: Flow
     query: StreamingQuery | None = None
-    new_files: list[str] | None = None
     error: BaseException | None = None
+    schema_errors: list = field(default_factory=list)
 
 
 def start_flow(spark: SparkSession, house: Lakehouse, flow: Flow) -> Started:
-    """Resolve the flow's schema and start its stream (nothing starts on a schema error)."""
+    """Start the flow's stream."""
     started = Started(flow)
+    source, sink = flow.source, flow.sink
     try:
-        if isinstance(flow.source, FileSource):
-            schema, new = resolve_file_schema(spark, house, flow.source, flow.sink.name)
-            started.new_files = new
-            if schema is None or new == []:
-                # Nothing landed since the last run: the run succeeds and adds nothing.
-                return started
-            stream = file_stream(spark, house, flow.source, schema)
-            started.query = append_stream(stream, house, flow.sink, file_source=True)
+        if isinstance(source, MessageSource):
+            started.query = append_stream(message_stream(spark, house, source), house, sink, file_source=False)
+        elif source.by_own_schema:
+            started.query = append_by_own_schema(spark, house, source, sink, started.schema_errors)
         else:
-            stream = message_stream(spark, house, flow.source)
-            started.query = append_stream(stream, house, flow.sink, file_source=False)
+            schema = files.BINARY_FILE_SCHEMA
+            if source.schema:
+                schema = decide_schema(spark, house, source, sink.name, [])
+            started.query = append_stream(file_stream(spark, house, source, schema), house, sink, file_source=True)
     except Exception as exc:
         started.error = exc
     return started
@@ -315,14 +265,12 @@ def start_flow(spark: SparkSession, house: Lakehouse, flow: Flow) -> Started:
 def finish_flow(spark: SparkSession, house: Lakehouse, started: Started) -> None:
     if started.error is not None:
         return
+    sink = started.flow.sink
     try:
-        if started.query is not None:
-            run_to_end(started.query, started.flow.sink.trigger)
-        if started.new_files:
-            _record_files(spark, house, started.flow.sink.name, started.new_files)
-        register_view(spark, house, started.flow.sink.name, RAW_TABLE)
+        run_to_end(started.query, sink.trigger)
+        register_view(spark, house, sink.name, RAW_TABLE)
     except Exception as exc:
-        started.error = exc
+        started.error = started.schema_errors[0] if started.schema_errors else exc
 
 
 def ingest(spark: SparkSession, house: Lakehouse, flows: list[Flow]) -> dict[str, str]:
@@ -362,7 +310,7 @@ def read_raw(spark: SparkSession, house: Lakehouse, name: str) -> DataFrame:
         if saved is None:
             raise
         table = spark.read.parquet(path)
-    named = [c for c in table.columns if c.startswith(VALUE_FOLDER)]
+    named = [c for c in table.columns if c.startswith(VALUE_FOLDER) or c == BATCH]
     if saved is None:
         return table.drop(*named)
     wanted = {f.name: f.dataType for f in saved.fields}
@@ -370,7 +318,7 @@ def read_raw(spark: SparkSession, house: Lakehouse, name: str) -> DataFrame:
     for f in table.schema.fields:
         fields.append(T.StructField(f.name, wanted.get(f.name, f.dataType), True))
     names = {f.name for f in fields}
-    partition_cols = [f for f in fields if f.name.startswith(("_ingested_year", VALUE_FOLDER))]
+    partition_cols = [f for f in fields if f.name.startswith(("_ingested_year", VALUE_FOLDER)) or f.name == BATCH]
     body = [f for f in fields if f not in partition_cols]
     body += [T.StructField(f.name, f.dataType, True) for f in saved.fields if f.name not in names]
     return spark.read.schema(T.StructType(body + partition_cols)).parquet(path).drop(*named)

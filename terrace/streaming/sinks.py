@@ -12,6 +12,7 @@ twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+#: Names the folder of one micro-batch, in tables that streams write batch by batch.
+BATCH = "batch_id"
 #: Prefix of the columns that only name folders of a table partitioned by value.
 VALUE_FOLDER = "_folder_"
 TRIGGER_TYPES = ("availableNow", "once", "processingTime", "continuous", "realTime")
@@ -162,6 +165,28 @@ def append_stream(
     return (sink.trigger or Trigger()).apply(writer).start()
 
 
+def batch_stream(
+    stream: DataFrame, house: Lakehouse, name: str, handle: Callable[[DataFrame, int], None], trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Start a checkpointed stream that hands each micro-batch to ``handle(batch, batch_id)``."""
+
+    def adaptive(batch: DataFrame, batch_id: int) -> None:
+        # Streams switch this off for their own plans; a batch is an ordinary table.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        handle(batch, batch_id)
+
+    writer = stream.writeStream.queryName(name).option("checkpointLocation", house.checkpoint(name)).foreachBatch(adaptive)
+    return (trigger or Trigger()).apply(writer).start()
+
+
+def write_batch(rows: DataFrame, house: Lakehouse, sink: Sink, batch_id: int) -> None:
+    """Write one micro-batch into a folder of its own, replacing what an earlier attempt left there."""
+    partition_cols: list[str] = []
+    if sink.partition:
+        rows, partition_cols = sink.partition.apply(rows)
+    rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(f"{house.table_path(sink.name)}/{BATCH}={batch_id}")
+
+
 def run_to_end(query: StreamingQuery, trigger: Trigger | None = None) -> None:
     """Wait for a stream: to its own end for drain-type triggers, else until idle, then stop.
 

@@ -209,11 +209,10 @@ def test_a_failing_flow_lets_the_others_finish_then_raises(spark, tmp_path):
 
     house = house_at(tmp_path)
     write_lines(os.path.join(house.landing, "good"), "a.json", ['{"event_id":"1"}'])
-    # Made-up CSV files whose headers disagree, so schema resolution refuses them.
-    write_lines(os.path.join(house.landing, "bad"), "a.csv", ["x,y", "1,2"])
-    write_lines(os.path.join(house.landing, "bad"), "b.csv", ["y,x", "3,4"])
+    # A made-up broken file, which no schema can be read from.
+    write_lines(os.path.join(house.landing, "bad"), "a.parquet", ["not a table"])
     flows = [
-        Flow(FileSource("csv", "bad/*.csv", schema_location=True), Sink("bad_raw")),
+        Flow(FileSource("parquet", "bad/*.parquet", schema_location=True), Sink("bad_raw")),
         Flow(FileSource("json", "good/*.json", schema=DDL), Sink("good_raw")),
     ]
     with pytest.raises(IngestError, match="bad_raw"):
@@ -280,3 +279,81 @@ def test_csv_columns_come_from_header_lines(spark, tmp_path):
     saved = table_schema(spark, house, "stock")
     assert [(f.name, f.dataType.simpleString()) for f in saved.fields] == [("id", "string"), ("quantity", "int"), ("unit", "string")]
     assert read_raw(spark, house, "stock").count() == 501
+
+
+def lands_during_the_run(monkeypatch, land):
+    """Have a file land just after a run has settled its schema."""
+    from terrace.sources import schemas
+
+    settle = schemas.evolve
+
+    def settle_then_land(*args):
+        land()
+        return settle(*args)
+
+    monkeypatch.setattr(schemas, "evolve", settle_then_land)
+
+
+@pytest.mark.parametrize("mode", ["addNewColumns", "failOnNewColumns"])
+def test_a_file_that_lands_during_a_run_is_judged_by_its_own_fields(spark, tmp_path, monkeypatch, mode):
+    from terrace.sources.schemas import SchemaEvolutionError
+    from terrace.streaming.ingest import IngestError
+
+    house = house_at(tmp_path)
+    flows = [Flow(FileSource("json", "in/*.json", schema_location=True, schema_evolution_mode=mode), Sink("raw"))]
+    folder = os.path.join(house.landing, "in")
+    write_lines(folder, "a.json", ['{"id":"1"}'])
+    with monkeypatch.context() as patched:
+        lands_during_the_run(patched, lambda: write_lines(folder, "b.json", ['{"id":"2","more":"x"}']))
+        ingest(spark, house, flows)
+    if mode == "addNewColumns":
+        ingest(spark, house, flows)
+        assert sorted((r.id, r.more) for r in read_raw(spark, house, "raw").collect()) == [("1", None), ("2", "x")]
+    else:
+        for _ in range(2):  # it goes on failing, and writes nothing
+            with pytest.raises(IngestError) as failed:
+                ingest(spark, house, flows)
+            assert isinstance(failed.value.__cause__, SchemaEvolutionError)
+        assert [r.id for r in read_raw(spark, house, "raw").collect()] == ["1"]
+
+
+def test_csv_rescue_goes_by_each_files_own_header(spark, tmp_path):
+    house = house_at(tmp_path)
+    source = FileSource("csv", "in/*.csv", schema="id string, n int, at timestamp", schema_evolution_mode="rescue")
+    folder = os.path.join(house.landing, "in")
+    write_lines(folder, "a.csv", ["id,n,at", "a,1,2026-01-05 10:00:00", "b,,", "", "c,n/a,noon", '"d, e",3,2026-01-05T10:00:00.5'])
+    ingest(spark, house, [Flow(source, Sink("raw"))])
+    write_lines(folder, "b.csv", ["at,unit,n,id,N", "2026-01-06 00:00:00,kg,7,f,x", ",,8,g,"])
+    write_lines(folder, "c.csv", ["id"])
+    ingest(spark, house, [Flow(source, Sink("raw"))])
+    rows = read_raw(spark, house, "raw").selectExpr("id", "n", "date_format(at, 'dd HH:mm:ss.S') at", "_rescued_data", "_file_name").collect()
+    found = {r.id: (r.n, r.at, r._rescued_data and json.loads(r._rescued_data)) for r in rows}
+    assert len(rows) == 6 and {r._file_name for r in rows} == {"a.csv", "b.csv"}
+    assert found == {
+        "a": (1, "05 10:00:00.0", None),
+        "b": (None, None, None),
+        "c": (None, None, {"n": "n/a", "at": "noon"}),
+        "d, e": (3, "05 10:00:00.5", None),
+        "f": (7, "06 00:00:00.0", {"unit": "kg", "N": "x"}),
+        "g": (8, None, None),
+    }
+
+
+def test_parquet_rescue_reads_each_file_with_its_own_types(spark, tmp_path):
+    house = house_at(tmp_path)
+    source = FileSource("parquet", "in/*/*.parquet", schema="id string, n int, eur decimal(4,2)", schema_evolution_mode="rescue")
+    spark.sql("SELECT 'a' id, 1 n, ' 1.50' eur UNION ALL SELECT 'b', NULL, 'n/a' UNION ALL SELECT 'c', 2, '100'").write.parquet(f"{house.landing}/in/1")
+    ingest(spark, house, [Flow(source, Sink("raw"))])
+    spark.sql("SELECT 'd' id, 5000000000L n, 2.5D eur, 'new' code").write.parquet(f"{house.landing}/in/2")
+    spark.sql("SELECT 'e' id, 2.5D n, '3' eur, NULL code").write.parquet(f"{house.landing}/in/3")
+    ingest(spark, house, [Flow(source, Sink("raw"))])
+    raw = read_raw(spark, house, "raw")
+    found = {r.id: (r.n, r.eur and str(r.eur), r._rescued_data and json.loads(r._rescued_data)) for r in raw.collect()}
+    assert found == {
+        "a": (1, "1.50", None),
+        "b": (None, None, {"eur": "n/a"}),
+        "c": (2, None, {"eur": "100"}),
+        "d": (None, "2.50", {"n": "5000000000", "code": "new"}),
+        "e": (None, "3.00", {"n": "2.5"}),
+    }
+    assert "code" not in raw.columns and dict(raw.dtypes)["n"] == "int"
