@@ -34,13 +34,11 @@ from terrace.streaming.sinks import (
     SpecError,
     append_stream,
     batch_stream,
-    register_view,
+    register_raw,
     run_to_end,
     write_batch,
 )
 
-RAW_TABLE = "raw table"
-
 
 @dataclass(frozen=True)
 class FileSource:
@@ -121,11 +119,13 @@ class IngestError(RuntimeError):
     """One or more flows failed; the others ran to the end."""
 
 
-def validate_flows(flows: list[Flow]) -> None:
+def validate_flows(flows: list[Flow], house: Lakehouse | None = None) -> None:
     names = set()
     for flow in flows:
         flow.source.validate()
         flow.sink.validate(file_source=isinstance(flow.source, FileSource))
+        if house and house.location is None and isinstance(flow.source, FileSource) and flow.source.by_own_schema:
+            raise SpecError(f"the schema of {flow.sink.name!r} may change, so it needs a lakehouse with a location")
         if flow.sink.name in names:
             raise SpecError(f"two specs write to the sink {flow.sink.name!r}")
         names.add(flow.sink.name)
@@ -268,14 +268,14 @@ def finish_flow(spark: SparkSession, house: Lakehouse, started: Started) -> None
     sink = started.flow.sink
     try:
         run_to_end(started.query, sink.trigger)
-        register_view(spark, house, sink.name, RAW_TABLE)
+        register_raw(spark, house, sink.name)
     except Exception as exc:
         started.error = started.schema_errors[0] if started.schema_errors else exc
 
 
 def ingest(spark: SparkSession, house: Lakehouse, flows: list[Flow]) -> dict[str, str]:
     """Run every flow concurrently; return each sink's status, raising if any failed."""
-    validate_flows(flows)
+    validate_flows(flows, house)
     started = [start_flow(spark, house, flow) for flow in flows]
     for item in started:
         finish_flow(spark, house, item)
@@ -302,6 +302,9 @@ def read_raw(spark: SparkSession, house: Lakehouse, name: str) -> DataFrame:
     was widened, older files are read with the wider type, which Spark's
     Parquet reader converts losslessly.
     """
+    if house.location is None:
+        table = spark.table(house.qualified(name))
+        return table.drop(*[c for c in table.columns if c.startswith(VALUE_FOLDER)])
     path = house.table_path(name)
     saved = table_schema(spark, house, name)
     try:

@@ -3,8 +3,10 @@
 A lakehouse keeps every table as a folder of Parquet files under its
 location and every piece of stream state under its meta folder:
 ``<meta>/checkpoints/<table>`` for offsets and commits, and
-``<meta>/schemas/<table>`` for remembered schemas. Sinks are always given
-a path, so a table resumes from its checkpoint in a new session.
+``<meta>/schemas/<table>`` for remembered schemas. A
+lakehouse without a location leaves its raw tables to the catalog, which
+chooses where their files lie and removes them when a table is dropped.
+Both kinds resume from their checkpoint in a new session.
 Reading a table back goes through the file sink's commit log, so only
 files of committed batches are seen and a replayed batch is never counted
 twice.
@@ -26,6 +28,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BATCH = "batch_id"
 #: Prefix of the columns that only name folders of a table partitioned by value.
 VALUE_FOLDER = "_folder_"
+RAW_TABLE = "raw table"
 TRIGGER_TYPES = ("availableNow", "once", "processingTime", "continuous", "realTime")
 
 
@@ -115,19 +118,24 @@ class Lakehouse:
     """Where tables and their stream state live.
 
     ``schema`` names the catalog namespace the tables are registered in;
-    ``location`` holds table folders and ``meta`` holds checkpoints and
-    saved schemas. ``clock`` fixes ``_ingested_at`` for reproducible runs;
+    ``location`` holds table folders, and ``meta`` holds checkpoints and
+    saved schemas. Without a location, raw tables are managed by the catalog;
+    with one, ``external_tables`` registers them there as external tables
+    instead of views. ``clock`` fixes ``_ingested_at`` for reproducible runs;
     by default it is the time of each micro-batch.
     """
 
-    location: str
+    location: str | None
     meta: str
     schema: str = "default"
     landing: str = ""
     clock: Any = None
+    external_tables: bool = False
     registered: dict[str, str] = field(default_factory=dict)
 
     def table_path(self, name: str) -> str:
+        if self.location is None:
+            raise SpecError(f"table {name!r} needs a lakehouse with a location")
         return f"{self.location}/{name}"
 
     def checkpoint(self, name: str) -> str:
@@ -153,16 +161,15 @@ def append_stream(
     partition_cols: list[str] = []
     if sink.partition:
         df, partition_cols = sink.partition.apply(df)
-    writer = (
-        df.writeStream.format("parquet")
-        .queryName(sink.name)
-        .outputMode("append")
-        .option("checkpointLocation", house.checkpoint(sink.name))
-        .option("path", house.table_path(sink.name))
-    )
+    writer = df.writeStream.format("parquet").queryName(sink.name).outputMode("append")
+    writer = writer.option("checkpointLocation", house.checkpoint(sink.name))
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
-    return (sink.trigger or Trigger()).apply(writer).start()
+    writer = (sink.trigger or Trigger()).apply(writer)
+    if house.location is None:
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {house.schema}")
+        return writer.toTable(house.qualified(sink.name))
+    return writer.option("path", house.table_path(sink.name)).start()
 
 
 def batch_stream(
@@ -215,6 +222,20 @@ def read_table(spark: SparkSession, house: Lakehouse, name: str, schema: T.Struc
     return table.drop(*[c for c in table.columns if c.startswith(VALUE_FOLDER)])
 
 
+def register_raw(spark: SparkSession, house: Lakehouse, name: str) -> None:
+    """Name a raw table in the catalog namespace; a managed one is there already."""
+    if house.location is None:
+        return
+    if not house.external_tables:
+        register_view(spark, house, name, RAW_TABLE)
+        return
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {house.schema}")
+    try:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {house.qualified(name)} USING parquet LOCATION '{house.table_path(name)}'")
+    except AnalysisException:
+        return  # nothing has been written yet
+
+
 def register_view(spark: SparkSession, house: Lakehouse, name: str, kind: str, query: str | None = None) -> None:
     """Name a table in the catalog namespace, so audits can list it.
 

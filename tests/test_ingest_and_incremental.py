@@ -357,3 +357,21 @@ def test_parquet_rescue_reads_each_file_with_its_own_types(spark, tmp_path):
         "e": (None, "3.00", {"n": "2.5"}),
     }
     assert "code" not in raw.columns and dict(raw.dtypes)["n"] == "int"
+
+
+def test_managed_and_external_tables_resume_and_drop_alike(spark, tmp_path):
+    kinds = {}
+    for kind, location in (("managed", None), ("external", f"{tmp_path}/tables")):
+        house = Lakehouse(location, f"{tmp_path}/{kind}", schema=f"{kind}_kind_test", landing=f"{tmp_path}/{kind}-land", external_tables=True)
+        flows = [Flow(FileSource("json", "in/*.json", schema=DDL), Sink("raw", partition=Partitioning("year_month")))]
+        for name in ("a", "b"):
+            write_lines(f"{house.landing}/in", f"{name}.json", [f'{{"event_id":"{name}"}}'])
+            ingest(spark, house, flows)
+        assert sorted(r.event_id for r in read_raw(spark, house, "raw").collect()) == ["a", "b"]
+        table = spark.catalog.getTable(house.qualified("raw"))
+        files_before = [path.removeprefix("file:") for path in spark.table(house.qualified("raw")).inputFiles()]
+        spark.sql(f"DROP TABLE {house.qualified('raw')}")
+        kinds[kind] = (table.tableType, {os.path.exists(path) for path in files_before})
+    assert kinds == {"managed": ("MANAGED", {False}), "external": ("EXTERNAL", {True})}
+    with pytest.raises(SpecError):
+        validate_flows([Flow(FileSource("json", "in/*.json", schema_location=True), Sink("raw"))], Lakehouse(None, "meta"))
