@@ -5,7 +5,8 @@ If a passage of length m occurs with at most k edits, at least
 diagonals (position in the text less position in the passage). So shared
 q-grams are counted per passage in overlapping bands of diagonals, bands
 with fewer are dropped, and the rest are verified by an alignment within
-the band. Texts are compared as UTF-8 bytes with ASCII letters in lower
+the band. Short passages use shorter q-grams, so that one at least survives
+every edit that the budget allows. Texts are compared as UTF-8 bytes with ASCII letters in lower
 case and any ASCII white space as a space.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.tables import read
 
-_Q = 8  # a q-gram is one 64-bit word
+_LONGEST_Q = 8  # a q-gram fits one 64-bit word
 _FOLD = bytes(32 if x in b"\t\n\v\f\r" else x for x in bytes(range(256)).lower())
 _EDIT = 1 << 32
 _FOUND = "array<struct<item_id: long, start: long, end: long, edits: long>>"
@@ -30,8 +31,17 @@ _FOUND = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 _BLOCK_BYTES = 4 << 20
 
 
-def _grams(data: bytes) -> np.ndarray:
-    return np.ndarray((max(0, len(data) - _Q + 1),), "<u8", data, strides=(1,))
+def _grams(data: bytes, q: int) -> np.ndarray:
+    """The q-grams at all places, each as a number."""
+    count = max(0, len(data) - q + 1)
+    if q == 8:
+        return np.ndarray((count,), "<u8", data, strides=(1,))
+    return np.ndarray((count,), "<u8", data + bytes(8 - q), strides=(1,)) & np.uint64((1 << 8 * q) - 1)
+
+
+def _q_for(size: int, edits: int) -> int:
+    """The longest q-gram of which a passage keeps one unchanged, wherever its edits are."""
+    return min(_LONGEST_Q, size // (edits + 1))
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -55,17 +65,16 @@ def align(passage: bytes, text: np.ndarray, width: int) -> tuple[int, int, int]:
 
 
 class PassageIndex:
-    """The q-grams of a set of passages; passages under 8 bytes are too short to be found."""
+    """The q-grams of a set of passages that share one q."""
 
-    def __init__(self, passages: tuple[tuple[int, str], ...], edit_share: float):
-        self.ids = [i for i, _ in passages]
-        self.passages = [text.encode().translate(_FOLD) for _, text in passages]
+    def __init__(self, passages: list[tuple[int, bytes, int]], q: int):
+        self.ids, self.passages, edits = zip(*passages, strict=True)
+        self._q, self._edits = q, np.array(edits)
         sizes = np.array([len(x) for x in self.passages])
-        self._edits = np.maximum(0, np.minimum((edit_share * sizes).astype(int), sizes // _Q - 1))
-        self._needed = np.maximum(1, sizes + 1 - _Q - self._edits * _Q)
-        self._longest = int(sizes.max(initial=0))
-        grams = np.concatenate([_grams(x) for x in self.passages])
-        counts = np.maximum(0, sizes - _Q + 1)
+        self._needed = sizes + 1 - q - self._edits * q
+        self._longest = int(sizes.max())
+        grams = np.concatenate([_grams(x, q) for x in self.passages])
+        counts = sizes - q + 1
         order = np.argsort(grams, kind="stable")
         self._passage = np.repeat(np.arange(len(sizes)), counts)[order]
         self._place = np.concatenate([np.arange(n) for n in counts])[order]
@@ -75,7 +84,7 @@ class PassageIndex:
 
     def _bands(self, data: bytes) -> Iterator[tuple[int, int]]:
         """Passages and first diagonals of bands that share enough q-grams with the text."""
-        grams = _grams(data)
+        grams = _grams(data, self._q)
         at = np.flatnonzero(self._seen[_slot(grams)])
         found = np.minimum(np.searchsorted(self._grams, grams[at]), len(self._grams) - 1)
         same = self._grams[found] == grams[at]
@@ -94,32 +103,47 @@ class PassageIndex:
             if len(np.unique(place[(upper == key) | (upper == key + 1)])) >= self._needed[which]:  # repeats count once
                 yield which, (band - 1) * (int(self._edits[which]) + 1) - self._longest
 
-    def find(self, text: str) -> list[dict[str, int]]:
-        """Matches of the passages in the text, each with its edits in bytes and its place in characters."""
-        raw = text.encode()
-        data = raw.translate(_FOLD)
+    def find(self, data: bytes) -> dict[tuple[int, int], tuple[int, int]]:
+        """Edits and start of each match of the passages in folded text, by item and end."""
         found = {}
-        for which, diagonal in self._bands(data) if len(data) >= _Q and len(self._grams) else ():
-            passage, edits = self.passages[which], int(self._edits[which])
+        for which, diagonal in self._bands(data):
+            passage, edits, item = self.passages[which], int(self._edits[which]), self.ids[which]
             begin, width = diagonal - edits, 4 * edits + 2  # the band, and as far as edits lead out of it
             if (exact := data.find(passage, max(0, begin), begin + width + len(passage))) >= 0:
-                found[which, exact + len(passage)] = (0, exact)
+                found[item, exact + len(passage)] = (0, exact)
                 continue
             region = np.full(width + len(passage), -1)  # what lies outside the text matches nothing
             inside = np.frombuffer(data[max(0, begin) : begin + len(region)], np.uint8)
             region[max(0, -begin) : max(0, -begin) + len(inside)] = inside
             cost, start, end = align(passage, region, width)
             if cost <= edits:
-                found.setdefault((which, min(begin + end, len(data))), (cost, max(0, begin + start)))
-        return [
-            {"item_id": self.ids[which], "start": len(raw[:start].decode(errors="ignore")), "end": len(raw[:end].decode(errors="ignore")), "edits": cost}
-            for (which, end), (cost, start) in sorted(found.items())
-        ]
+                found.setdefault((item, min(begin + end, len(data))), (cost, max(0, begin + start)))
+        return found
 
 
 @cache
-def _index(passages: tuple[tuple[int, str], ...], edit_share: float) -> PassageIndex:
-    return PassageIndex(passages, edit_share)
+def _indexes(passages: tuple[tuple[int, str], ...], edit_share: float) -> list[PassageIndex]:
+    by_q: dict[int, list[tuple[int, bytes, int]]] = {}
+    for item, text in passages:
+        folded = text.encode().translate(_FOLD)
+        edits = int(edit_share * len(folded))
+        if folded:
+            by_q.setdefault(_q_for(len(folded), edits), []).append((item, folded, edits))
+    return [PassageIndex(some, q) for q, some in sorted(by_q.items())]
+
+
+def find(text: str, indexes: list[PassageIndex]) -> list[dict[str, int]]:
+    """Matches of all passages in the text, each with its edits in bytes and its place in characters."""
+    raw = text.encode()
+    data = raw.translate(_FOLD)
+    found: dict[tuple[int, int], tuple[int, int]] = {}
+    for index in indexes:
+        for match, how in index.find(data).items():
+            found[match] = min(how, found.get(match, how))
+    return [
+        {"item_id": item, "start": len(raw[:start].decode(errors="ignore")), "end": len(raw[:end].decode(errors="ignore")), "edits": cost}
+        for (item, end), (cost, start) in sorted(found.items(), key=lambda match: ((match[0][0] is None, match[0][0] or 0), match[0][1]))
+    ]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
@@ -138,9 +162,9 @@ def _search(block: Broadcast, edit_share: float) -> Callable[[Column], Column]:
     kind = pa.list_(pa.struct([(x, pa.int64()) for x in ("item_id", "start", "end", "edits")]))
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = _index(block.value, edit_share)
+        indexes = _indexes(block.value, edit_share)
         for texts in batches:
-            yield pa.array([index.find(x or "") for x in texts.to_pylist()], kind)
+            yield pa.array([find(x or "", indexes) for x in texts.to_pylist()], kind)
 
     return F.arrow_udf(search, _FOUND)
 

@@ -86,7 +86,7 @@ def edits(a: str, b: str) -> int:
 def test_passages_within_the_edit_budget_are_found(spark, odd_docs, no_docs):
     chance = random.Random(2)
     letters = "abcdefgh   "
-    items = [(i, "".join(chance.choices(letters, k=chance.randint(40, 160)))) for i in range(6)] + [(6, None), (7, "short"), (8, "")]
+    items = [(i, "".join(chance.choices(letters, k=chance.randint(40, 160)))) for i in range(6)] + [(6, None), (7, "too short to miss"), (8, "")]
     rows = []
     for i in range(80):
         text = list(items[i % 6][1].upper() if i % 3 else items[i % 6][1])
@@ -106,3 +106,18 @@ def test_passages_within_the_edit_budget_are_found(spark, odd_docs, no_docs):
     assert clean.count() == odd_docs.count() and clean.columns == odd_docs.columns
     assert without_passages(no_docs, benchmark).count() == 0
     assert without_passages(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_passages_of_every_length_are_found_with_a_tenth_edited(spark):
+    chance = random.Random(8)
+    items = [(size, "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=size))) for size in range(1, 64)]
+    rows = []
+    for size, passage in items:
+        for _ in range(12):
+            text = list(passage)
+            for at in chance.sample(range(size), size // 10):
+                text[at] = chance.choice(["#", "", text[at] + "#"])
+            rows.append((size, "0" * chance.randint(0, 9) + "".join(text) + "1" * chance.randint(0, 9)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = docs.select("doc_id", passages_in(F.col("text"), spark.createDataFrame(items, "item_id long, text string")).alias("found")).collect()
+    assert len(found) == len(rows) and all(any(m.item_id == r.doc_id and m.edits <= r.doc_id // 10 for m in r.found) for r in found)
