@@ -4,8 +4,8 @@ What is unusual for prose may be normal for recipes or code, so no fixed
 cutoff is set on how many symbols, repeated lines or repeated words a text
 may have, or on how long its words are. Each language and source has
 quantile sketches of these measures; a text is dropped if it lies far
-outside the middle half of its own group. Sketches merge: a source with few
-texts in a language is judged by the whole language.
+outside the middle half of its own group. Sketches merge into those of the
+whole language, which weigh more the fewer texts the source has.
 Only built-in DataFrame functions are used.
 """
 
@@ -75,10 +75,12 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return made.withColumns(named | {"n_dup_lines": F.col("_lines.dup"), "n_lines": F.col("_lines.n").cast("long")}).drop("_counts", "_lines")
 
 
-def fences(measures: DataFrame, reach: float, least_docs: int) -> DataFrame:
+def fences(measures: DataFrame, reach: float, prior_docs: int) -> DataFrame:
     """Lower and upper bound of each measure, per language and source.
 
-    Bounds lie ``reach`` times the spread of the middle half beyond it.
+    Bounds lie ``reach`` times the spread of the middle half beyond it. The
+    quartiles are means of the source's own and the language's, which counts
+    as ``prior_docs`` texts, so bounds follow a growing source without a jump.
     """
     sketch = [F.expr(f"kll_sketch_agg_double({m})").alias(m) for m in MEASURES]
     merge = [F.expr(f"kll_merge_agg_double({m})").alias(m) for m in MEASURES]
@@ -86,18 +88,20 @@ def fences(measures: DataFrame, reach: float, least_docs: int) -> DataFrame:
     own = stored(measures.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch, repeating), "quality-sketches")
     by_lang = own.groupBy("lang").agg(*merge, F.expr("kll_merge_agg_double(repeating)").alias("repeating"))
     both = own.alias("s").join(by_lang.alias("l"), F.expr("s.lang <=> l.lang"))
-    large = F.col("s.n") >= least_docs
-    picked = both.select("s.lang", "s.source", *[F.when(large, F.col(f"s.{m}")).otherwise(F.col(f"l.{m}")).alias(m) for m in MEASURES], "l.repeating")
+    picked = both.select("s.lang", "s.source", "s.n", *[F.col(f"{side}.{m}").alias(f"{side}_{m}") for side in "sl" for m in MEASURES], "l.repeating")
     usual = F.when(F.expr("kll_sketch_get_n_double(repeating)") > 0, F.expr("kll_sketch_get_quantile_double(repeating, 0.75D)")).otherwise(0.0)
     bounds = []
     for m, least in MEASURES.items():
-        low, high = (F.expr(f"kll_sketch_get_quantile_double({m}, {q}D)") for q in (0.25, 0.75))
+        low, high = (
+            F.expr(f"(n * kll_sketch_get_quantile_double(s_{m}, {q}D) + {prior_docs} * kll_sketch_get_quantile_double(l_{m}, {q}D)) / (n + {prior_docs})")
+            for q in (0.25, 0.75)
+        )
         spread = F.greatest(high - low, usual if least is None else F.lit(least))
         bounds += [(low - reach * spread).alias(f"{m}_from"), (high + reach * spread).alias(f"{m}_to")]
     return picked.select("lang", "source", *bounds)
 
 
-def judge(docs: DataFrame, reach: float = 3.0, least_docs: int = 100) -> DataFrame:
+def judge(docs: DataFrame, reach: float = 3.0, prior_docs: int = 100) -> DataFrame:
     """Decide which documents to keep.
 
     Texts of under 20 words, or with over 30 % of their words in repeated
@@ -114,7 +118,7 @@ def judge(docs: DataFrame, reach: float = 3.0, least_docs: int = 100) -> DataFra
         "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
     }
     rows = stored(counted.withColumns(shares | {"base_failed": failed}), "quality-measures")
-    bounds = fences(rows.where("not base_failed"), reach, least_docs)
+    bounds = fences(rows.where("not base_failed"), reach, prior_docs)
     within = F.lit(True)
     for m in MEASURES:
         within = within & F.col(m).between(F.col(f"{m}_from"), F.col(f"{m}_to"))

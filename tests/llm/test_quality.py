@@ -42,10 +42,22 @@ def test_bounds_follow_the_source(spark):
 
     rows = [(i, "en", source, text(n)) for source, n in (("prose", 0), ("code", 20)) for i in range(150)]
     rows += [(900, "en", "prose", text(20)), (901, "en", "code", text(20)), (902, "en", "rare", text(0))]
-    kept = {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string"), least_docs=50).where("doc_id >= 900").collect()}
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string"), prior_docs=20).where("doc_id >= 900").collect()}
     assert kept == {900: False, 901: True, 902: True}
 
 
+def test_bounds_move_steadily_as_a_source_grows(spark):
+    """A source of long words among shorter ones: its bound rises with every text it has, in small steps."""
+    usual = [("en", "usual", 0.0, 0.0, 0.0, 4.0 + i % 5 / 10) for i in range(400)]
+    tops = []
+    for count in (1, 20, 90, 99, 100, 110, 2000):
+        own = [("en", "own", 0.0, 0.0, 0.0, 9.0 + i % 5 / 10) for i in range(count)]
+        measures = spark.createDataFrame(usual + own, "lang string, source string, symbol_share double, dup_line_share double, repeat_share double, word_length double")
+        tops.append(quality_rules.fences(measures, reach=3.0, prior_docs=100).where("source = 'own'").first().word_length_to)
+    assert tops == sorted(tops) and tops[0] < 7 and tops[-1] > 10
+    assert tops[4] - tops[3] < 0.1
+
+
 def test_repeats_are_judged_by_what_is_usual(spark):
     chance = random.Random(7)
 
