@@ -1,7 +1,8 @@
 """Web pages as WARC archives, and a global index of their captures.
 
 Each task sorts its pages by URL key and time and writes them to archives
-of bounded size, so every archive is a sorted run of captures. Pages whose
+of bounded size, so every archive is a sorted run of captures. Each record
+is a gzip member of its own and can be read without the others. Pages whose
 payload was stored before become revisit records that name it. The index
 is read from the archives: its entries are dealt out by ranges of URL key
 and time, and each range merges its runs with a tree of losers into
@@ -10,8 +11,11 @@ capture histories in global order.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +27,8 @@ from terrace.llm.tables import new_workspace, read, stored
 LEAST_SHARED_BYTES = 100
 _ARCHIVE_BYTES = 16 << 20
 _GAP = b"\r\n\r\n"  # ends a record's headers, and the record
+_EMPTY = gzip.compress(b"", mtime=0)  # Spark ends every file with a separator; as an empty member it adds nothing
+_INFLATE_AT_ONCE = 1 << 16
 _ID = "urn:x-capture:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRY = (
@@ -40,7 +46,7 @@ def url_key(url: Column) -> Column:
 
 
 def record(page_id: int | None, url: str | None, captured_at: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record without the gap that ends it; a revisit holds the HTTP headers only."""
+    """One compressed WARC record; a revisit holds the HTTP headers only."""
     revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}".encode() + _GAP
     block = http if revisit else http + payload
@@ -55,7 +61,23 @@ def record(page_id: int | None, url: str | None, captured_at: str, payload: byte
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
-    return "\r\n".join(lines).encode() + _GAP + block
+    return gzip.compress("\r\n".join(lines).encode() + _GAP + block + _GAP, 6, mtime=0)
+
+
+def members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and content of each gzip member that is not empty."""
+    at, view = 0, memoryview(data)
+    while at < len(data):
+        inflate, content, end = zlib.decompressobj(31), [], at
+        while not inflate.eof:
+            some = view[end : end + _INFLATE_AT_ONCE]
+            if not some:
+                raise EOFError(f"the archive ends within the record at {at}")
+            content.append(inflate.decompress(some))
+            end += len(some) - len(inflate.unused_data)
+        if any(content):
+            yield at, end - at, b"".join(content)
+        at = end
 
 
 def _number(uri: str) -> int | None:
@@ -65,15 +87,14 @@ def _number(uri: str) -> int | None:
 
 def captures(name: str, data: bytes) -> Iterator[dict]:
     """The entries of an archive's records, with size and digest taken from the payloads it holds."""
-    at = 0
-    while at < len(data):
-        begin = data.index(_GAP, at) + len(_GAP)
-        headers = dict(line.split(": ", 1) for line in data[at : begin - len(_GAP)].decode().split("\r\n")[1:])
+    for at, length, content in members(data):
+        begin = content.index(_GAP) + len(_GAP)
+        headers = dict(line.split(": ", 1) for line in content[: begin - len(_GAP)].decode().split("\r\n")[1:])
         end = begin + int(headers["Content-Length"])
-        payload_at = data.index(_GAP, begin) + len(_GAP)
-        size, digest = end - payload_at, hashlib.sha256(memoryview(data)[payload_at:end]).hexdigest()
+        payload_at = content.index(_GAP, begin) + len(_GAP)
+        size, digest = end - payload_at, hashlib.sha256(memoryview(content)[payload_at:end]).hexdigest()
         if headers["WARC-Type"] == "revisit":
-            size = int(data[begin:payload_at].split(b"Content-Length: ")[1].split(b"\r\n")[0])
+            size = int(content[begin:payload_at].split(b"Content-Length: ")[1].split(b"\r\n")[0])
             digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
         yield {
             "page_id": _number(headers["WARC-Record-ID"]),
@@ -81,13 +102,12 @@ def captures(name: str, data: bytes) -> Iterator[dict]:
             "captured_at": headers["WARC-Date"],
             "archive": name,
             "offset": at,
-            "length": end - at,
+            "length": length,
             "payload_bytes": size,
             "payload_digest": digest,
             "record_type": headers["WARC-Type"],
             "refers_to": _number(headers["WARC-Refers-To"]) if "WARC-Refers-To" in headers else None,
         }
-        at = end + len(_GAP)
 
 
 def merged(runs: list[Iterable[tuple]]) -> Iterator[tuple]:
@@ -142,14 +162,14 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
                 records.append(record(row["page_id"], row["url"], row["captured_at"], row["html"].encode(), row["digest"], row["refers_to"]))
                 held += len(records[-1])
                 if held >= _ARCHIVE_BYTES:
-                    yield pa.RecordBatch.from_pydict({"archive": [_GAP.join(records)]})
+                    yield pa.RecordBatch.from_pydict({"archive": [b"".join(records)]})
                     records, held = [], 0
         if records:
-            yield pa.RecordBatch.from_pydict({"archive": [_GAP.join(records)]})
+            yield pa.RecordBatch.from_pydict({"archive": [b"".join(records)]})
 
     runs = marked.withColumn("url_key", url_key(F.col("url"))).sortWithinPartitions("url_key", "captured_at", "page_id")
     written = runs.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
-    written.write.option("lineSep", _GAP.decode()).option("maxRecordsPerFile", 1).text(path)
+    written.write.options(encoding="ISO-8859-1", lineSep=_EMPTY.decode("latin-1"), maxRecordsPerFile=1).text(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -170,7 +190,8 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
                 order = (row["url_key"] or "", row["captured_at"], -1 if row["page_id"] is None else row["page_id"], row["archive"], row["offset"])
                 runs.setdefault(row["archive"], []).append((order, row))
         if runs:
-            yield pa.RecordBatch.from_pylist([row for _, row in merged(list(runs.values()))], schema)
+            for rows in batched(merged(list(runs.values())), 10_000):
+                yield pa.RecordBatch.from_pylist([row for _, row in rows], schema)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     found = stored(files.mapInArrow(entries, _ENTRY).select(url_key(F.col("url")).alias("url_key"), "*"), "capture-runs")
