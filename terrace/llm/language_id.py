@@ -132,12 +132,17 @@ class ByteTagger:
         return total / total.sum(axis=1, keepdims=True)
 
 
-def train(docs: DataFrame, sample: int = 3000, chars: int = 384) -> ByteTagger:
-    """Train on at most ``sample`` documents with a language, and ``chars`` characters of each."""
-    known = docs.where("lang is not null and text is not null and text rlike '\\\\p{L}'")
-    begin = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars, F.lit(1)))
-    drawn = known.select("lang", F.substring("text", begin.cast("int"), F.lit(chars)).alias("text"), F.xxhash64("doc_id", "text").alias("order"))
-    rows = drawn.orderBy("order", "lang").limit(sample).collect()
+def train(docs: DataFrame, sample: int = 300) -> ByteTagger:
+    """Train on the whole texts of about ``sample`` documents with a language, drawn by hash.
+
+    Rows are counted first, so that tasks send the driver no more than the
+    sample, however many they are. Repeated rows are drawn together.
+    """
+    known = docs.where("lang is not null and text is not null and text rlike '\\\\p{L}'").select("lang", "text", F.xxhash64("doc_id", "text").alias("order"))
+    count = docs.where("lang is not null and text is not null").count()
+    if count > sample:
+        known = known.where(F.col("order") < (sample << 64) // count - (1 << 63))
+    rows = known.orderBy("order", "lang").limit(2 * sample).collect()
     return ByteTagger.trained([row.text for row in rows], [row.lang for row in rows])
 
 
