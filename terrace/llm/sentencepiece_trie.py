@@ -32,7 +32,7 @@ _TEXTS_AT_ONCE = 500
 class PieceTrie:
     """Encoder and decoder of one SentencePiece merge model with byte fallback."""
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 100_000):
         from sentencepiece import SentencePieceProcessor
 
         self._model = SentencePieceProcessor(model_file=path)
@@ -54,7 +54,7 @@ class PieceTrie:
         self._encoded: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._limit = limit
-        self._follows = lru_cache(maxsize=1 << 18)(self._follows)
+        self._follows = lru_cache(maxsize=1 << 16)(self._follows)
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals, until none is in the vocabulary."""

@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from terrace.session import new_workspace
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Have Python workers get whole texts a few at a time, so that long ones do not add up in their memory."""
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return frame
+
+
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir}/{table}.parquet")
+    return in_small_batches(spark.read.parquet(f"{base_dir}/{table}.parquet"))
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
