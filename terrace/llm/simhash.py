@@ -135,10 +135,18 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> D
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     # Of each fingerprint first, so that a group of many copies is merged before it is joined.
     least = printed.groupBy("fingerprint").agg(F.min(row).alias("row")).join(groups, "fingerprint").groupBy("component").agg(F.min("row").alias("row"))
-    kept = least.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_hash"))
+    copies = printed.groupBy("doc_id", "text_hash").agg((F.count("*") > 1).alias("repeated"))
+    kept = least.select(F.col("row.doc_id").alias("doc_id"), F.col("row.text_hash").alias("text_hash"))
+    kept = stored(kept.join(copies, kept["doc_id"].eqNullSafe(copies["doc_id"]) & (kept["text_hash"] == copies["text_hash"])).select(kept["*"], "repeated"), "kept")
     hashed = docs.withColumn("_text_hash", text_hash)
-    same = hashed["doc_id"].eqNullSafe(kept["kept_id"]) & (hashed["_text_hash"] == kept["kept_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+
+    def chosen(some: DataFrame) -> DataFrame:
+        some = some.select(F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_hash"))
+        return hashed.join(some, hashed["doc_id"].eqNullSafe(some["_kept_id"]) & (hashed["_text_hash"] == some["_kept_hash"]), "left_semi")
+
+    # Only repeated rows pass a second shuffle with their texts. They are stored by themselves, so Spark knows how few they are.
+    repeated = stored(kept.where("repeated"), "kept-repeated")
+    return chosen(kept.where("not repeated")).unionByName(chosen(repeated).dropDuplicates(["doc_id", "_text_hash"])).drop("_text_hash")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
