@@ -458,6 +458,71 @@ FROM event_messages GROUP BY topic, "partition"
 """
 
 
+BASKET_ABANDONMENT_SQL = f"""
+WITH {_EVENTS_TYPED},
+{_PRODUCT_HISTORY},
+added AS (SELECT * FROM curated_events WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL),
+purchases AS (SELECT * FROM curated_events WHERE event_type = 'purchase'),
+carts AS (SELECT session_id, product_id, max(event_ts) AS t FROM added GROUP BY ALL),
+judged AS (
+  SELECT CAST(t AS DATE) AS day, product_id,
+         NOT EXISTS (SELECT 1 FROM purchases p WHERE p.session_id = c.session_id AND p.event_ts >= c.t)
+         AND NOT EXISTS (
+           SELECT 1 FROM purchases p JOIN added a ON a.customer_id = p.customer_id
+           WHERE a.session_id = c.session_id AND a.product_id = c.product_id
+             AND p.event_ts BETWEEN c.t AND c.t + INTERVAL 24 HOUR) AS abandoned
+  FROM carts c
+),
+days AS (SELECT day, product_id, count(*) AS carts, count(*) FILTER (abandoned) AS abandoned_carts FROM judged GROUP BY ALL)
+SELECT day, d.product_id, carts, abandoned_carts,
+       CAST(abandoned_carts * h.unit_price_eur AS DECIMAL(22,2)) AS value_left_eur
+FROM days d LEFT JOIN product_history h
+  ON h.product_id = d.product_id AND h.__START_AT <= day AND (h.__END_AT IS NULL OR h.__END_AT > day)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH contained AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE quantity > 0),
+sizes AS (SELECT product_id, count(*) AS n FROM contained GROUP BY ALL),
+pairs AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS together
+  FROM contained a JOIN contained b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL
+),
+ranked AS (
+  SELECT p.product_id, companion_id, together, together / sqrt(a.n * b.n) AS similarity,
+         row_number() OVER (
+           PARTITION BY p.product_id
+           ORDER BY CAST(together * together AS HUGEINT) * 1000000000000000000 // b.n DESC, companion_id) AS rank
+  FROM pairs p JOIN sizes a ON a.product_id = p.product_id JOIN sizes b ON b.product_id = companion_id
+)
+SELECT product_id, rank, companion_id, together AS orders_together, similarity FROM ranked WHERE rank <= 10
+"""
+
+STOCK_OUT_DAYS_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+bounds AS (SELECT min(CAST(ordered_at AS DATE)) AS first, max(CAST(ordered_at AS DATE)) AS last FROM lines),
+snaps AS (SELECT DISTINCT warehouse_id, product_id, snapshot_ts, quantity FROM stock_snapshots WHERE quantity IS NOT NULL),
+stocked AS (SELECT * FROM snaps WHERE quantity > 0),
+empty AS (
+  SELECT e.*, (SELECT min(s.snapshot_ts) FROM stocked s
+               WHERE s.warehouse_id = e.warehouse_id AND s.product_id = e.product_id AND s.snapshot_ts > e.snapshot_ts) AS back_at
+  FROM snaps e WHERE quantity <= 0
+),
+outs AS (SELECT warehouse_id, product_id, min(snapshot_ts) AS out_from, back_at FROM empty GROUP BY warehouse_id, product_id, back_at),
+dated AS (
+  SELECT o.*, greatest(CAST(out_from AS DATE) - 28, first) AS since, least(CAST(out_from AS DATE) - 1, last) AS until
+  FROM outs o, bounds
+)
+SELECT warehouse_id, product_id, out_from, back_at,
+       epoch_us(coalesce(back_at, (SELECT max(snapshot_ts) FROM snaps s WHERE s.warehouse_id = d.warehouse_id)) - out_from)
+         / 86400000000.0 AS days_without_stock,
+       CASE WHEN until >= since THEN coalesce((
+         SELECT sum(quantity) FROM lines l
+         WHERE l.warehouse_id = d.warehouse_id AND l.product_id = d.product_id
+           AND CAST(ordered_at AS DATE) BETWEEN since AND until), 0) / (until - since + 1) END AS avg_daily_sales
+FROM dated d
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name, for the jobs whose result SQL can state."""
     return {
@@ -492,4 +557,7 @@ def reference_sql() -> dict[str, str]:
         "message_offset_gaps": OFFSET_GAPS_SQL,
         "sensor_rule_counts": SENSOR_RULE_COUNTS_SQL,
         "forecast_error_by_field": FORECAST_ERROR_SQL,
+        "basket_abandonment": BASKET_ABANDONMENT_SQL,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "stock_out_days": STOCK_OUT_DAYS_SQL,
     }

@@ -23,6 +23,7 @@ STOCK_SNAPSHOTS = "stock_snapshots"
 PRODUCT_EXPORTS = "product_exports"
 EVENT_MESSAGES = "event_messages"
 LANDED_FILES = "landed_files"
+ORDER_LINES = "order_lines"
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -19,6 +19,7 @@ TABLES = [
     "product_exports",
     "event_messages",
     "landed_files",
+    "order_lines",
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from terrace.plans import catalog, events, journeys, marts, messages, orders, quality_reports
+from terrace.plans import catalog, events, journeys, marts, messages, orders, quality_reports, sales
 from terrace.plans.reference_sql import DAILY_ACTIVE_CUSTOMERS_EXACT_SQL, reference_sql
 from tests.compare import assert_same_bag, duckdb_rows
 
@@ -40,6 +40,9 @@ JOBS = {
     "message_offset_gaps": messages.message_offset_gaps,
     "sensor_rule_counts": catalog.sensor_rule_counts,
     "forecast_error_by_field": marts.forecast_error_by_field,
+    "basket_abandonment": sales.basket_abandonment,
+    "products_bought_together": sales.products_bought_together,
+    "stock_out_days": sales.stock_out_days,
 }
 
 
