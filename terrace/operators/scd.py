@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 START = "__START_AT"
 END = "__END_AT"
+#: Marks the latest change of a key as a delete.
+DELETED = "_is_delete"
 
 
 def _tie_rank(is_delete: Column | str, payload: Sequence[str]) -> Column:
@@ -93,14 +95,14 @@ def fold_changes(
     return versions.select(*out)
 
 
-def latest_per_key(
+def latest_changes(
     changes: DataFrame,
     keys: Sequence[str],
     sequence_by: str,
     is_delete: Column | str,
     payload: Sequence[str],
 ) -> DataFrame:
-    """Type 1 upsert: per key the change with the greatest sequence, unless a delete.
+    """Per key the change with the greatest sequence, deletes marked in ``DELETED``.
 
     Implemented as a grouped ``max`` of (sequence, tie rank, payload),
     which aggregates partially on the map side before the shuffle.
@@ -114,8 +116,24 @@ def latest_per_key(
             )
         ).alias("_best")
     )
-    live = best.filter(~F.col("_best._rank._is_delete"))
-    return live.select(*keys, *[F.col(f"_best._rank.{c}").alias(c) for c in payload if c not in keys])
+    return best.select(
+        *keys,
+        F.col("_best._seq").alias(sequence_by),
+        F.col("_best._rank._is_delete").alias(DELETED),
+        *[F.col(f"_best._rank.{c}").alias(c) for c in payload if c not in keys],
+    )
+
+
+def latest_per_key(
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence_by: str,
+    is_delete: Column | str,
+    payload: Sequence[str],
+) -> DataFrame:
+    """Type 1 upsert: per key the change with the greatest sequence, unless a delete."""
+    latest = latest_changes(changes, keys, sequence_by, is_delete, payload).filter(~F.col(DELETED))
+    return latest.select(*keys, *[c for c in payload if c not in keys])
 
 
 def current_versions(history: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from terrace.plans import catalog
 from terrace.sources.tables import stream_parquet
-from terrace.streaming import fields, stock
+from terrace.streaming import fields, keyed, sales, stock
 from terrace.streaming.derived import exists
 from terrace.streaming.ingest import MessageSource, read_raw
 from terrace.streaming.sinks import Lakehouse
@@ -126,3 +126,36 @@ def test_the_product_history_goes_on_from_the_last_run(spark, sf001, tmp_path):
     for _ in range(2):
         found = catalog.apply_exports(spark, exports.where(F.col("export_date") == last), f"{tmp_path}/history")
         assert bag(found.collect()) == bag(catalog.product_history_of(exports).collect())
+
+
+def change(offset: int, order: str | None, sequence: int, day: int, total: str = "10.00", kind: str = "U", channel: str | None = "web") -> tuple:
+    """A made-up message with one change of an order."""
+    body = {"order_id": order, "customer_id": "C", "order_status": "paid", "sales_channel": channel, "order_total_eur": total, "item_count": 2,
+            "op_type": kind, "op_ts": f"2026-01-{day:02d}T10:00:00.000001", "sequence_num": sequence, "is_deleted": kind == "D"}
+    return None, json.dumps({k: v for k, v in body.items() if v is not None}).encode(), "orders", 0, offset, dt.datetime(2026, 1, 6), 0, None
+
+
+def test_daily_sales_follow_orders_that_move_vanish_or_come_late(spark, tmp_path):
+    house, queue = house_at(tmp_path), f"{tmp_path}/messages"
+    source = MessageSource("json", sales.CHANGE, topic="orders", table=queue)
+
+    def run(session=spark) -> dict:
+        rows = sales.run(session, house, source).collect()
+        assert len({(r.sales_date, r.sales_channel) for r in rows}) == len(rows)
+        return {(r.sales_date.day, r.sales_channel): (r.total_orders, r.total_revenue_eur, r.total_items) for r in rows}
+
+    send(spark, queue, [change(1, "A", 10, 5), change(2, "B", 10, 5, "5"), change(3, "B", 10, 5, "5"), change(4, None, 1, 5), change(5, "X", 1, 5, "n/a"), change(6, "E", 5, 7, channel=None)])
+    first = run()
+    assert first == {(5, "web"): (2, Decimal(15), 4), (7, None): (1, Decimal(10), 2)}
+    assert run() == first  # nothing new
+
+    send(spark, queue, [change(7, "A", 20, 6, "12", channel="shop"), change(8, "B", 30, 6, kind="D"), change(9, "E", 5, 7, "11", channel=None)])
+    moved = {(6, "shop"): (1, Decimal(12), 2), (7, None): (1, Decimal(11), 2)}
+    assert run() == moved  # nobody is left on the fifth
+    send(spark, queue, [change(10, "B", 20, 5), change(11, "A", 15, 5)])
+    assert run(spark.newSession()) == moved  # both had been overtaken
+
+    assert read_raw(spark, house, sales.RAW).count() == 11
+    assert {r.order_id for r in keyed.current(spark, house.table_path(sales.CURATED), "order_id").collect()} == {"A", "E"}
+    lost = spark.read.parquet(house.table_path(sales.QUARANTINE))
+    assert sorted(tuple(r.failed_rules) for r in lost.collect()) == [("valid_order_id",), ("valid_order_total",)]
