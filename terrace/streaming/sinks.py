@@ -29,6 +29,8 @@ BATCH = "batch_id"
 #: Prefix of the columns that only name folders of a table partitioned by value.
 VALUE_FOLDER = "_folder_"
 RAW_TABLE = "raw table"
+#: Columns of the tables read by ``read_fixed``, by path.
+_COLUMNS: dict[str, T.StructType] = {}
 TRIGGER_TYPES = ("availableNow", "once", "processingTime", "continuous", "realTime")
 
 
@@ -222,6 +224,17 @@ def read_table(spark: SparkSession, house: Lakehouse, name: str, schema: T.Struc
     return table.drop(*[c for c in table.columns if c.startswith(VALUE_FOLDER)])
 
 
+def read_fixed(spark: SparkSession, path: str) -> DataFrame:
+    """Batch read of a table whose columns never change.
+
+    Reading a schema from files is a Spark job of its own, so it is done once
+    per table and process. Raises ``AnalysisException`` if there is no table.
+    """
+    if path not in _COLUMNS:
+        _COLUMNS[path] = spark.read.parquet(path).schema
+    return spark.read.schema(_COLUMNS[path]).parquet(path)
+
+
 def register_raw(spark: SparkSession, house: Lakehouse, name: str) -> None:
     """Name a raw table in the catalog namespace; a managed one is there already."""
     if house.location is None:
