@@ -375,3 +375,12 @@ def test_managed_and_external_tables_resume_and_drop_alike(spark, tmp_path):
     assert kinds == {"managed": ("MANAGED", {False}), "external": ("EXTERNAL", {True})}
     with pytest.raises(SpecError):
         validate_flows([Flow(FileSource("json", "in/*.json", schema_location=True), Sink("raw"))], Lakehouse(None, "meta"))
+
+
+def test_messages_of_a_table_in_several_files(spark, tmp_path):
+    table, house = f"{tmp_path}/messages.parquet", Lakehouse(f"{tmp_path}/tables", f"{tmp_path}/meta")
+    for offset in range(2):  # made-up messages
+        rows = spark.createDataFrame([(b'{"a": "x"}', "t", offset)], "value binary, topic string, offset bigint")
+        rows.coalesce(1).write.mode("append").parquet(table)
+    ingest(spark, house, [Flow(MessageSource("json", "a string", topic="t", table=table), Sink("raw"))])
+    assert sorted((r["_offset"], r["a"]) for r in read_raw(spark, house, "raw").collect()) == [(0, "x"), (1, "x")]
