@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.plans import events, marts, orders
+from terrace.session import job_session
 from terrace.sources import files, schemas
 from terrace.streaming import incremental, keyed
 from terrace.streaming.ingest import FileSource, Flow, MessageSource, ingest, read_raw, table_schema, validate_flows
@@ -384,3 +385,15 @@ def test_messages_of_a_table_in_several_files(spark, tmp_path):
         rows.coalesce(1).write.mode("append").parquet(table)
     ingest(spark, house, [Flow(MessageSource("json", "a string", topic="t", table=table), Sink("raw"))])
     assert sorted((r["_offset"], r["a"]) for r in read_raw(spark, house, "raw").collect()) == [(0, "x"), (1, "x")]
+
+
+def test_many_landed_files_are_listed_without_a_spark_job(spark, tmp_path):
+    paths = [str(tmp_path / f"{number}.txt") for number in range(40)]
+    for number in range(40):
+        write_lines(tmp_path, f"{number}.txt", ["a"])
+    spark.sparkContext.setJobGroup("listing", "listing of landed files")
+    try:
+        job_session(spark).read.schema("value string").text(paths)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("listing")) == []
