@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators import quality, scd
 from terrace.plans import catalog, events, marts, orders
-from terrace.session import job_session
+from terrace.session import job_session, new_workspace
 from terrace.sources.tables import SENSOR_DEVICES, SENSOR_READINGS, read_table
 
 FUNNEL_STEPS = ["session_start", "view_product", "add_to_cart", "checkout", "purchase"]
@@ -113,12 +113,19 @@ def sensor_device_health(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_customers(mart: DataFrame, segments: int = SEGMENTS, starts: int = 8) -> DataFrame:
-    """Group customers by k-means over their scaled log measures; segment 1 spends least on average."""
+    """Group customers by k-means over their scaled log measures; segment 1 spends least on average.
+
+    The fits pass over the measures many times, so these are written once and
+    the mart is computed no more than that.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     names = ["total_orders", "total_spent_eur", "total_events"]
     logs = mart.where("customer_id is not null").select("customer_id", F.col("total_spent_eur").cast("double").alias("spent"), *[F.log1p(F.col(n).cast("double")).alias(n) for n in names])
+    path = f"{new_workspace(mart.sparkSession, 'segments')}/measures"
+    logs.write.parquet(path)
+    logs = mart.sparkSession.read.parquet(path)
     scale = logs.agg(*[f(n).alias(f"{f.__name__}_{n}") for n in names for f in (F.avg, F.stddev_pop)]).first()
     scaled = [F.lit(0.0) if not scale[f"stddev_pop_{n}"] else (F.col(n) - scale[f"avg_{n}"]) / scale[f"stddev_pop_{n}"] for n in names]
     points = logs.select("customer_id", "spent", F.array(*scaled).alias("point"))

@@ -306,3 +306,11 @@ def test_segments_are_tight_groups(spark):
     found = {r.customer_id: r.segment for r in journeys.segment_customers(mart).collect()}
     assert found == {f"C{i}": [1, 3, 2, 4, 5][i % 5] for i in range(100)}
     assert {r.segment for r in journeys.segment_customers(mart.where("customer_id = 'C1'")).collect()} == {1}
+
+
+def test_segments_compute_the_mart_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda orders: computed.add(1) or orders, "long")
+    mart = spark.range(40).select(F.format_string("C%s", "id").alias("customer_id"), counted("id").alias("total_orders"), (F.col("id") * 7).alias("total_spent_eur"), (F.col("id") % 5).alias("total_events"))
+    assert journeys.segment_customers(mart, starts=2).count() == 40
+    assert computed.value == 40
