@@ -54,6 +54,7 @@ class PieceTrie:
         self._encoded: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._limit = limit
+        self._joined: dict[str, tuple[str, str] | None] = {}  # at most one entry per piece
         self._follows = lru_cache(maxsize=1 << 16)(self._follows)
 
     def _merged(self, text: str) -> list[str]:
@@ -67,8 +68,47 @@ class PieceTrie:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        """The two parts that merging joins last to form the piece; None if it does not, or not in order of score."""
+        if piece not in self._joined:
+            parts, worst, halves = list(piece), np.inf, None
+            while len(parts) > 1:
+                scores = [self._scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+                best = max(scores)
+                if best == -np.inf or best > worst:
+                    break
+                at, worst = scores.index(best), best
+                if len(parts) == 2:
+                    halves = parts[0], parts[1]
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self._joined[piece] = halves
+        return self._joined[piece]
+
     def _follows(self, before: str, piece: str) -> bool:
-        return self._merged(before + piece) == ([before, piece] if before else [piece])
+        """Whether merging the joint text yields just these two.
+
+        It does unless a merge across their border comes before those that
+        use up the parts beside it. These pairs of parts are visited from
+        the last to the first.
+        """
+        if not before:
+            return self._merged(piece) == [piece]
+        scores, left, right = self._scores, before, piece
+        left_used = right_used = -np.inf  # scores of the merges that use up the two parts
+        while True:
+            across = scores.get(left + right)
+            if across is not None and across > left_used and across >= right_used:  # of equals the leftmost goes first
+                return False
+            if len(left) == 1 and len(right) == 1:
+                return True
+            undo_left = len(right) == 1 or (len(left) > 1 and scores[left] < scores[right])
+            halves = self._halves(left if undo_left else right)
+            if halves is None:
+                return self._merged(before + piece) == [before, piece]
+            if undo_left:
+                left_used, left = scores[left], halves[1]
+            else:
+                right_used, right = scores[right], halves[0]
 
     def segmented(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word with its pieces; neighbours in sorted order share the work on their common prefix."""

@@ -75,6 +75,18 @@ def test_trie_pieces_equal_the_library():
             assert ids == library.encode(text) and trie.decode(ids) == library.decode(ids), repr(text)
 
 
+def test_neighbouring_pieces_are_judged_without_merging_their_joint_text():
+    trie, merged = PieceTrie(PIECES), []
+    merge = trie._merged
+    trie._merged = lambda text: merged.append(text) or merge(text)
+    trie.encode(made_up_texts(50))
+    assert merged and all(text in trie._ids or len(text) == 1 for text in merged)
+    chance, pieces = random.Random(5), sorted(piece for piece in trie._ids if len(piece) < 5)
+    pairs = [(chance.choice(pieces), chance.choice(pieces)) for _ in range(5_000)]
+    pairs += [(piece[:at], piece[at:]) for piece in pieces[:2_000] for at in range(1, len(piece)) if {piece[:at], piece[at:]} <= trie._ids.keys()]
+    assert [trie._follows(*pair) for pair in pairs] == [merge("".join(pair)) == [*pair] for pair in pairs]
+
+
 def test_piece_ids_round_trip(odd_docs, no_docs):
     rows = odd_docs.select("text", encoded(odd_docs.text, PIECES).alias("ids")).select("*", decoded(encoded(odd_docs.text, PIECES), PIECES).alias("back")).collect()
     assert all(row.back == (row.text or "") for row in rows)
