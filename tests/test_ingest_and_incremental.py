@@ -397,3 +397,15 @@ def test_many_landed_files_are_listed_without_a_spark_job(spark, tmp_path):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("listing")) == []
+
+
+def test_later_runs_reuse_the_parser_of_a_schema(spark, tmp_path, monkeypatch):
+    house, built, convert = house_at(tmp_path), [], files._convert
+    monkeypatch.setattr(files, "_convert", lambda value, dtype: built.append(dtype) or convert(value, dtype))
+    source = FileSource("json", "ev/*.json", schema="reused_id string, reused_count int", schema_evolution_mode="rescue")
+    for i in range(2):
+        write_lines(os.path.join(house.landing, "ev"), f"{i}.json", [f'{{"reused_id": "{i}", "reused_count": {i}, "more": 1}}'])
+        ingest(spark, house, [Flow(source, Sink("raw"))])
+    rows = {(r.reused_id, r.reused_count, r._rescued_data) for r in read_raw(spark, house, "raw").collect()}
+    assert rows == {("0", 0, '{"more":1}'), ("1", 1, '{"more":1}')}
+    assert len(built) == 2
