@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from terrace.plans import events, marts, orders
 from terrace.session import job_session
-from terrace.sources import files, schemas
+from terrace.sources import file_groups, files, schemas
 from terrace.streaming import incremental, keyed
 from terrace.streaming.ingest import FileSource, Flow, MessageSource, ingest, read_raw, table_schema, validate_flows
 from terrace.streaming.sinks import Lakehouse, Partitioning, Sink, SpecError, Trigger
@@ -409,3 +409,14 @@ def test_later_runs_reuse_the_parser_of_a_schema(spark, tmp_path, monkeypatch):
     rows = {(r.reused_id, r.reused_count, r._rescued_data) for r in read_raw(spark, house, "raw").collect()}
     assert rows == {("0", 0, '{"more":1}'), ("1", 1, '{"more":1}')}
     assert len(built) == 2
+
+
+def test_later_batches_reuse_the_columns_between_two_schemas(spark, tmp_path, monkeypatch):
+    house, built, converted = house_at(tmp_path), [], file_groups.converted
+    monkeypatch.setattr(file_groups, "converted", lambda value, own, wanted: built.append(wanted) or converted(value, own, wanted))
+    source = FileSource("parquet", "orders/*/*.parquet", schema_location=True)
+    for i in range(2):
+        spark.createDataFrame([(f"O{i}", i)], "reused_order string, reused_items int").write.parquet(f"{house.landing}/orders/{i}")
+        ingest(spark, house, [Flow(source, Sink("raw"))])
+    assert {(r.reused_order, r.reused_items) for r in read_raw(spark, house, "raw").collect()} == {("O0", 0), ("O1", 1)}
+    assert len(built) == 2
