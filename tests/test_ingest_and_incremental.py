@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from terrace.plans import events, marts, orders
 from terrace.session import job_session
 from terrace.sources import file_groups, files, schemas
-from terrace.streaming import incremental, keyed
+from terrace.streaming import derived, incremental, keyed
 from terrace.streaming.ingest import FileSource, Flow, MessageSource, ingest, read_raw, table_schema, validate_flows
 from terrace.streaming.sinks import Lakehouse, Partitioning, Sink, SpecError, Trigger
 
@@ -420,3 +420,34 @@ def test_later_batches_reuse_the_columns_between_two_schemas(spark, tmp_path, mo
         ingest(spark, house, [Flow(source, Sink("raw"))])
     assert {(r.reused_order, r.reused_items) for r in read_raw(spark, house, "raw").collect()} == {("O0", 0), ("O1", 1)}
     assert len(built) == 2
+
+
+def test_reading_some_keys_shuffles_no_others(spark, tmp_path):
+    path, kinds = str(tmp_path / "keyed"), "k string, v int"
+    for batch_id, rows in enumerate(([("a", 1), ("b", 1), (None, 1)], [("a", 2)], [("b", 3)])):
+        written = spark.createDataFrame(rows, kinds)
+        keyed.replace(spark, path, "k", written, written, batch_id)
+    wanted = spark.createDataFrame([("a",), ("a",), (None,), ("none",)], "k string")
+    found = keyed.current(spark, path, "k", keys=wanted)
+    assert sorted(found.collect(), key=str) == sorted([("a", 2), (None, 1)], key=str)
+    assert keyed.current(spark, path, "k", before=1, keys=wanted.where("k = 'a'")).collect() == [("a", 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("LeftSemi")  # the join is below the window, so it comes first
+
+
+def test_columns_of_a_streamed_table_are_looked_up_once_per_schema(spark, tmp_path):
+    house, context = house_at(tmp_path), spark.sparkContext
+    source = FileSource("json", "in/*.json", schema_location=True)
+
+    def jobs_to_open(name, line):
+        write_lines(os.path.join(house.landing, "in"), f"{name}.json", [line])
+        ingest(spark, house, [Flow(source, Sink("raw"))])
+        context.setJobGroup(f"open-{name}", "columns of a raw table")
+        try:
+            columns = derived.stream_of(spark, house, "raw").columns
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"open-{name}")), "more" in columns
+
+    first, again, changed = (jobs_to_open(*file) for file in (("a", '{"id":"1"}'), ("b", '{"id":"2"}'), ("c", '{"id":"3","more":"x"}')))
+    assert first == (again[0] + 1, False) and not again[1] and changed == (first[0], True)
