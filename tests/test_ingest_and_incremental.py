@@ -451,3 +451,16 @@ def test_columns_of_a_streamed_table_are_looked_up_once_per_schema(spark, tmp_pa
 
     first, again, changed = (jobs_to_open(*file) for file in (("a", '{"id":"1"}'), ("b", '{"id":"2"}'), ("c", '{"id":"3","more":"x"}')))
     assert first == (again[0] + 1, False) and not again[1] and changed == (first[0], True)
+
+
+def test_current_orders_of_customers_follow_orders_that_change_hands(spark, tmp_path):
+    house = house_at(tmp_path)
+    waves = [
+        [raw_change("O1", "CA", "I", 1), raw_change("O2", "CB", "I", 1), raw_change("O3", None, "I", 1), raw_change("O4", "CA", "I", 1)],
+        [raw_change("O1", "CB", "U", 2), raw_change("O2", "CA", "U", 2), raw_change("O4", "CA", "D", 2)],
+    ]
+    for batch_id, wave in enumerate(waves):
+        incremental.apply_order_changes(spark, house, orders.clean_changes(spark.createDataFrame(wave, CHANGES)), batch_id)
+    customers = spark.createDataFrame([("CA",), (None,)], "customer_id string")
+    current = incremental.current_orders_of(spark, house, customers)
+    assert {(r.order_id, r.customer_id) for r in current.collect()} == {("O2", "CA"), ("O3", None)} and current.count() == 2
